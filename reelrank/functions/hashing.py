@@ -1,0 +1,66 @@
+"""Term-to-bucket hashing that matches MLlib's HashingTF.
+
+HashingTF places a term in bucket ``murmur3_x86_32(utf8(term), seed=42) mod n``
+(non-negative).  Spark SQL's ``hash()`` uses a different tail-byte rule, so it
+cannot stand in.  We compute the standard hash once per *distinct* term with an
+Arrow-batched pandas UDF; the per-row work stays a few integer operations.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+HASH_SEED = 42
+_MASK = 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
+    """Standard MurmurHash3 x86 32-bit, returned as a signed 32-bit int."""
+    c1, c2 = 0xCC9E2D51, 0x1B873593
+    h = seed & _MASK
+    n = len(data)
+    full = n - n % 4
+    for i in range(0, full, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (k * c1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * c2) & _MASK
+        h ^= k
+        h = _rotl(h, 13)
+        h = (h * 5 + 0xE6546B64) & _MASK
+    tail = data[full:]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (k * c1) & _MASK
+        k = _rotl(k, 15)
+        k = (k * c2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def term_bucket(term: str, num_buckets: int) -> int:
+    """Non-negative modulo of the term's hash, as HashingTF computes its index."""
+    return murmur3_32(term.encode("utf-8")) % num_buckets
+
+
+def bucket_of(term: Column, num_buckets: int) -> Column:
+    """Column expression: the HashingTF bucket of each (non-null) term."""
+
+    @F.pandas_udf(T.IntegerType())
+    def _bucket(terms: pd.Series) -> pd.Series:
+        return terms.map(lambda t: term_bucket(t, num_buckets)).astype("int32")
+
+    return _bucket(term)
