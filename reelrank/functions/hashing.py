@@ -63,4 +63,6 @@ def bucket_of(term: Column, num_buckets: int) -> Column:
     def _bucket(terms: pd.Series) -> pd.Series:
         return terms.map(lambda t: term_bucket(t, num_buckets)).astype("int32")
 
-    return _bucket(term)
+    # The hash is never null for a non-null term; saying so keeps inferred
+    # null filters from re-evaluating the UDF below the de-duplication.
+    return F.coalesce(_bucket(term), F.lit(0))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.hashing import bucket_of
+from reelrank.operators import catalog
 
 CONTENT_BUCKETS = 100
 RAW_TOKEN_BUCKETS = 262_144
@@ -165,3 +166,30 @@ def content_similarity(candidates: DataFrame, profiles: DataFrame, vectors: Data
     return joined.select(*candidates.columns,
                          cosine(F.col("u_vec"), F.col("u_norm"), F.col("i_vec"), F.col("i_norm"))
                          .alias("similarity"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB) for tests
+
+ITEM_DOCUMENT_SQL = r"""
+SELECT item_id, concat_ws(' ', COALESCE(title, ''), COALESCE(genres, ''), COALESCE(tag, ''),
+                          COALESCE(CAST(year AS VARCHAR), '')) AS document
+FROM (""" + catalog.ITEM_FEATURES_SQL + r""") f
+"""
+
+ITEM_DOCUMENT_PREFIXED_SQL = r"""
+SELECT item_id, concat_ws(' ', COALESCE(title, ''),
+       array_to_string(list_transform(string_split(COALESCE(genres, ''), ' '), lambda w: 'genres_' || w), ' '),
+       array_to_string(list_transform(string_split(COALESCE(tag, ''), ' '), lambda w: 'tag_' || w), ' '),
+       COALESCE(CAST(year AS VARCHAR), '')) AS document
+FROM (""" + catalog.ITEM_FEATURES_SQL + r""") f
+"""
+
+ITEM_TFIDF_EXACT_SQL = r"""
+WITH t AS (SELECT item_id, unnest(regexp_split_to_array(lower(document), '\s+')) AS term
+           FROM (""" + ITEM_DOCUMENT_SQL + r""") d),
+tf AS (SELECT item_id, term, count(*) AS tf FROM t WHERE term <> '' GROUP BY item_id, term),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+n AS (SELECT count(*) AS n FROM movies)
+SELECT tf.item_id, tf.term, tf.tf * ln((n.n + 1.0) / (df.df + 1.0)) AS weight
+FROM tf JOIN df USING (term) CROSS JOIN n
+"""
