@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_SLICE = 2_000_000
 
@@ -45,3 +46,16 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
     if size_col:
         out = out.withColumn(size_col, F.col("_n"))
     return out.drop("_lead", "_n", "_lo", "_hi", "_slices", "_slice", "_pos_in_slice", "_offset")
+
+
+def global_index(df: DataFrame, order_cols: list[Column], out_col: str = "idx") -> DataFrame:
+    """0-based position of every row in one global order, without a single-partition window.
+
+    A range-partitioned sort orders the rows across tasks; ``zipWithIndex`` then
+    numbers them from per-partition counts.
+    """
+    ordered = df.orderBy(*order_cols)
+    schema = ordered.schema
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    out_schema = T.StructType(schema.fields + [T.StructField(out_col, T.LongType(), False)])
+    return df.sparkSession.createDataFrame(indexed, out_schema)

@@ -132,3 +132,129 @@ def user_tag_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 def user_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reports.user_stats(tables.ratings(spark, folder), tables.tags(spark, folder),
                               tables.movies(spark, folder))
+
+
+# ---------------------------------------------------------------- factor model
+
+def _model_folder(spark: SparkSession, name: str) -> str:
+    from reelrank.session import work_path
+    return work_path(spark, name)
+
+
+def als_fit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import factor
+    sp = split.temporal_split(tables.ratings(spark, folder))
+    _model, predictions = factor.als_fit_predictions(sp, model_path=_model_folder(spark, "als-fit"))
+    return predictions
+
+
+def als_tune_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import factor
+    train = split.train_rows(split.temporal_split(tables.ratings(spark, folder)))
+    path = _model_folder(spark, "als-tuned")
+    model, metrics = factor.tune(train)
+    model.save(path)
+    metrics.write.mode("overwrite").parquet(f"{path}/tuning")
+    return spark.read.parquet(f"{path}/tuning")
+
+
+def _model_on_all_ratings(spark: SparkSession, folder: str):
+    from reelrank.operators import factor
+    history = audit.clean_history(tables.ratings(spark, folder))
+    model = factor.fit(history)
+    model.save(_model_folder(spark, "als-all"))
+    return model, history
+
+
+def recommend_subset_from_tables(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    model, _ = _model_on_all_ratings(spark, folder)
+    return model.recommend_for_users(tables.rec_requests(spark, folder), n)
+
+
+def recommend_all_from_tables(spark: SparkSession, folder: str, user_id: int | None = None) -> DataFrame:
+    model, _ = _model_on_all_ratings(spark, folder)
+    out = model.recommend_all(10)
+    return out if user_id is None else out.where(F.col("user_id") == F.lit(user_id))
+
+
+def hybrid_recommend_als_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    model, history = _model_on_all_ratings(spark, folder)
+    candidates = model.recommend_all(100).select("user_id", "item_id", "score")
+    return ranking.hybrid_rank(candidates, history, tables.movies(spark, folder), hashed_vectors(spark, folder))
+
+
+def model_store_from_tables(spark: SparkSession, folder: str, force_train: bool = False) -> DataFrame:
+    """Load-or-train on the train split with a small grid; reports what the store did."""
+    from reelrank.operators import factor
+    train = split.train_rows(split.temporal_split(tables.ratings(spark, folder)))
+    path = _model_folder(spark, "als-store")
+    model, trained = factor.load_or_train(spark, path, train, force_train=force_train, tune_grid=False)
+    reloaded, trained_again = factor.load_or_train(spark, path, train)
+    return spark.createDataFrame(
+        [(path, model.rank, trained, trained_again, reloaded.model.itemFactors.count())],
+        "path string, rank int, trained boolean, retrained_on_reload boolean, items bigint")
+
+
+# ---------------------------------------------------------------- similarity graph
+
+def term_indexed(vectors: DataFrame) -> DataFrame:
+    """Exact-vocabulary vectors with each term replaced by a dense integer feature id."""
+    from reelrank.functions.numbering import global_index
+    vocab = global_index(vectors.select("term").distinct(), [F.col("term")], "feature")
+    return vectors.join(vocab, "term").select("item_id", "feature", "weight")
+
+
+def similarity_edges_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import similarity
+    return similarity.similarity_edges(hashed_vectors(spark, folder))
+
+
+def similarity_edges_exact_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import similarity
+    vectors = term_indexed(item_tfidf_exact_from_tables(spark, folder))
+    return similarity.similarity_edges(vectors, feature_col="feature")
+
+
+def similarity_edges_approx_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import similarity
+    return similarity.similarity_edges_approx(hashed_vectors(spark, folder), content.CONTENT_BUCKETS)
+
+
+def similar_top_n_from_tables(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    from reelrank.operators import similarity
+    movies = tables.movies(spark, folder)
+    vectors = content.raw_token_tfidf(movies, tables.tags(spark, folder), catalogue_size(movies))
+    return similarity.similar_top_n(vectors, movies, n=n)
+
+
+def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The similarity edge table, checkpointed: graph jobs read it many times."""
+    return similarity_edges_from_tables(spark, folder).checkpoint()
+
+
+def node_metrics_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import graph
+    return graph.node_metrics(graph_edges(spark, folder), item_features_from_tables(spark, folder))
+
+
+def important_nodes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import graph
+    return graph.important_nodes(node_metrics_from_tables(spark, folder))
+
+
+def important_nodes_approx_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import graph
+    return graph.important_nodes_approx(node_metrics_from_tables(spark, folder))
+
+
+def communities_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import graph
+    assignment, _q, _rounds = graph.communities(graph_edges(spark, folder))
+    return assignment
+
+
+def graph_modularity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from reelrank.operators import graph
+    edges = graph_edges(spark, folder)
+    assignment, _q, _rounds = graph.communities(edges)
+    return graph.modularity(edges, assignment)
