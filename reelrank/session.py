@@ -27,10 +27,14 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "reelrank",
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time, AQE and Arrow enabled."""
+                  extra_conf: dict | None = None, driver_memory: str = "12g") -> SparkSession:
+    """Create (or reuse) a session with UTC time, AQE and Arrow enabled.
+
+    In local mode the driver JVM does all the work, so its heap is the memory knob.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
