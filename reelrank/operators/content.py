@@ -116,13 +116,17 @@ def user_profile(history: DataFrame, vectors: DataFrame, items: DataFrame) -> Da
     """(user_id, bucket, weight): unweighted mean of the vectors of the user's history rows.
 
     Only rows whose item is in the catalogue count; re-ratings count once per row.
-    History is pre-aggregated to (user, item, rows) before it meets the vectors.
+    History is pre-aggregated to (user, item, rows) before it meets the vectors,
+    and each item's vector travels as one small array, so the wide (user, item)
+    side stays spread over many tasks and is expanded only after the join.
     """
     rows = (history.join(items.select("item_id"), "item_id", "left_semi")
             .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("_rows")))
     totals = rows.groupBy("user_id").agg(F.sum("_rows").alias("_total"))
-    summed = (rows.join(vectors, "item_id")
-              .groupBy("user_id", "bucket").agg(F.sum(F.col("weight") * F.col("_rows")).alias("_sum")))
+    entries = vectors.groupBy("item_id").agg(
+        F.collect_list(F.struct(F.col("bucket"), F.col("weight"))).alias("_e"))
+    expanded = rows.join(entries, "item_id").select("user_id", "_rows", F.inline("_e"))
+    summed = expanded.groupBy("user_id", "bucket").agg(F.sum(F.col("weight") * F.col("_rows")).alias("_sum"))
     return (summed.join(totals, "user_id")
             .select("user_id", "bucket", (F.col("_sum") / F.col("_total")).alias("weight")))
 
