@@ -17,7 +17,7 @@ from reelrank import schemas
 from reelrank.operators import audit, catalog, content, evaluation, factor, graph, ranking, reports, similarity
 from reelrank.operators import split as splitting
 from reelrank.operators import timeline
-from reelrank.session import work_path
+from reelrank.session import cut_lineage, work_path
 from reelrank.sources import exports, tables
 from reelrank.streaming import recommend, sources
 
@@ -44,7 +44,7 @@ def preprocess_run(spark: SparkSession, folder: str, out: str, overwrite: bool =
 def item_vectors(spark: SparkSession, folder: str) -> DataFrame:
     movies = tables.movies(spark, folder)
     docs = content.item_document(catalog.item_features(movies, tables.tags(spark, folder)))
-    return content.item_tfidf_hashed(docs, movies.count())
+    return cut_lineage(content.item_tfidf_hashed(docs, movies.count()))
 
 
 def train_rank_evaluate_run(spark: SparkSession, folder: str, out: str, force_train: bool = False,
@@ -52,14 +52,14 @@ def train_rank_evaluate_run(spark: SparkSession, folder: str, out: str, force_tr
     """De-duplicate and split ratings, tune or load the model, re-rank its candidates for every
     held-out user with train history only, export per-user results and measure precision at 10."""
     movies = tables.movies(spark, folder)
-    split = splitting.temporal_split(tables.ratings(spark, folder)).checkpoint()
+    split = cut_lineage(splitting.temporal_split(tables.ratings(spark, folder)))
     train, test = splitting.train_rows(split), splitting.test_rows(split)
     model, _trained = factor.load_or_train(spark, os.path.join(out, "model"), train, force_train=force_train,
                                            tune_grid=tune_grid, metrics_path=os.path.join(out, "tuning_rmse"))
     candidates = model.recommend_for_users(test.select("user_id"), CANDIDATES_PER_USER)
-    vectors = item_vectors(spark, folder).checkpoint()
+    vectors = item_vectors(spark, folder)
     top = ranking.hybrid_rank(candidates.select("user_id", "item_id", "score"), train, movies, vectors, k=TOP_K)
-    top = top.checkpoint()
+    top = cut_lineage(top)
     exports.export_per_user(top, os.path.join(out, "recommendations"), user_buckets)
     exports.export_per_user(test, os.path.join(out, "held_out"), user_buckets)
     per_user = evaluation.precision_at_k(test, top, TOP_K)
@@ -83,10 +83,10 @@ def dashboard_report_run(spark: SparkSession, folder: str, out: str) -> DataFram
     """User statistics, keyword frequencies, node metrics with importance, and communities with modularity."""
     ratings, tags_, movies = tables.ratings(spark, folder), tables.tags(spark, folder), tables.movies(spark, folder)
     _write(reports.user_stats(ratings, tags_, movies), os.path.join(out, "user_stats"))
-    features = catalog.item_features(movies, tags_).checkpoint()
+    features = cut_lineage(catalog.item_features(movies, tags_))
     _write(reports.word_frequencies(catalog.keyword_text(features)), os.path.join(out, "word_frequencies"))
-    edges = similarity.similarity_edges(item_vectors(spark, folder)).checkpoint()
-    metrics = graph.node_metrics(edges, features).checkpoint()
+    edges = cut_lineage(similarity.similarity_edges(item_vectors(spark, folder)))
+    metrics = cut_lineage(graph.node_metrics(edges, features))
     flags = graph.important_nodes(metrics)
     _write(metrics.join(flags, "item_id"), os.path.join(out, "node_metrics"))
     assignment, q, rounds = graph.communities(edges)

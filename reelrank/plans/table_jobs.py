@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import audit, catalog, content, ranking, reports, split, timeline
+from reelrank.session import cut_lineage
 from reelrank.sources import tables
 
 
@@ -94,9 +95,10 @@ def item_document_prefixed_from_tables(spark: SparkSession, folder: str) -> Data
 
 
 def hashed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed TF-IDF item vectors, checkpointed: ranking and graph plans read them several times."""
     movies = tables.movies(spark, folder)
     docs = content.item_document(catalog.item_features(movies, tables.tags(spark, folder)))
-    return content.item_tfidf_hashed(docs, catalogue_size(movies))
+    return cut_lineage(content.item_tfidf_hashed(docs, catalogue_size(movies)))
 
 
 def item_tfidf_hashed_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +231,7 @@ def similar_top_n_from_tables(spark: SparkSession, folder: str, n: int = 10) ->
 
 def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The similarity edge table, checkpointed: graph jobs read it many times."""
-    return similarity_edges_from_tables(spark, folder).checkpoint()
+    return cut_lineage(similarity_edges_from_tables(spark, folder))
 
 
 def node_metrics_from_tables(spark: SparkSession, folder: str) -> DataFrame:
