@@ -116,12 +116,18 @@ def user_profile(history: DataFrame, vectors: DataFrame, items: DataFrame) -> Da
     """(user_id, bucket, weight): unweighted mean of the vectors of the user's history rows.
 
     Only rows whose item is in the catalogue count; re-ratings count once per row.
-    History is pre-aggregated to (user, item, rows) before it meets the vectors,
-    and each item's vector travels as one small array, so the wide (user, item)
-    side stays spread over many tasks and is expanded only after the join.
     """
-    rows = (history.join(items.select("item_id"), "item_id", "left_semi")
-            .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("_rows")))
+    pairs = history.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return profile_from_pairs(pairs, vectors, items)
+
+
+def profile_from_pairs(pairs: DataFrame, vectors: DataFrame, items: DataFrame) -> DataFrame:
+    """User profiles from history pre-aggregated to (user_id, item_id, _rows).
+
+    Each item's vector travels as one small array, so the wide (user, item) side
+    stays spread over many tasks and is expanded only after the join.
+    """
+    rows = pairs.select("user_id", "item_id", "_rows").join(items.select("item_id"), "item_id", "left_semi")
     totals = rows.groupBy("user_id").agg(F.sum("_rows").alias("_total"))
     entries = vectors.groupBy("item_id").agg(
         F.collect_list(F.struct(F.col("bucket"), F.col("weight"))).alias("_e"))

@@ -116,14 +116,18 @@ def hybrid_rank(candidates: DataFrame, history: DataFrame, movies: DataFrame, ve
     (item_id, bucket, weight).  Returns user_id, item_id, score, similarity,
     recency, final_score, rank.
     """
-    horizon = user_horizon(history)
+    # History is reduced once to (user, item): the latest rating time (only the latest
+    # rating of a pair can win the arg-max) and the row count (profile weights).
+    pairs = history.groupBy("user_id", "item_id").agg(
+        F.max("ts").alias("rated_ts"), F.count(F.lit(1)).alias("_rows"))
+    latest = pairs.groupBy("user_id").agg(F.max("rated_ts").alias("latest_ts"))
+    horizon = latest.select("user_id", "latest_ts", utc_year(F.col("latest_ts")).alias("horizon_year"))
     # Item side: known year and a vector.  User side: horizon year and profile.
     kept = year_cutoff(candidates.select("user_id", "item_id", "score"), history, movies, horizon)
     kept = kept.join(vectors.select("item_id").distinct(), "item_id", "left_semi")
-    # Only the latest rating of a pair can win the arg-max, so history is reduced to it first.
-    last_rated = history.groupBy("user_id", "item_id").agg(F.max("ts").alias("rated_ts"))
+    last_rated = pairs.select("user_id", "item_id", "rated_ts")
     top = kept.groupBy("user_id").agg(F.max("score").alias("_max"))
-    profiles = content.user_profile(history, vectors, movies)
+    profiles = content.profile_from_pairs(pairs, vectors, movies)
     sims = content.content_similarity(kept.select("user_id", "item_id"), profiles, vectors, movies,
                                       require_vector=True)
     j = (kept.join(top, "user_id")
