@@ -92,7 +92,7 @@ def mixing_plan(docs: DataFrame, entropy: float | None = None, max_passes: float
     cut = blocks.where("total > rest AND total - own <= rest").groupBy("s", "rest").agg(
         F.min_by("block", "total").alias("cut"), F.min(F.col("total") - F.col("own")).alias("before"))
     inside = rows.join(cut, F.col("source").eqNullSafe(F.col("s")) & (F.shiftright("place", 64 - BLOCK_BITS) == F.col("cut")))
-    whole = cut.select("s", (F.shiftleft(F.col("cut"), 64 - BLOCK_BITS) - 1).alias("end"))
+    whole = cut.select("s", F.try_subtract(F.shiftleft(F.col("cut"), 64 - BLOCK_BITS), F.lit(1)).alias("end"))
     partly = reached(inside.select("source", "place", "n_tokens"), "place").join(
         cut, F.col("source").eqNullSafe(F.col("s"))).where("before + total <= rest").groupBy("s").agg(F.max("place").alias("end"))
     ends = whole.unionByName(partly).groupBy("s").agg(F.max("end").alias("last"))

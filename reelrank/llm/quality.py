@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.storage import documents, remainder
 
-PAIRS = 2_048
+PAIRS = 1_024
 #: Labelled documents that vote; more are sampled by a hash of their id.
 MAX_EXAMPLES = 4_000
 LATENT = 48
@@ -78,8 +78,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     if rows.empty:
         return Voters(np.zeros((PAIRS + 1, 1), "float32"), np.zeros((0, 1), "float32"), np.zeros(0))
     matrix = np.stack([np.frombuffer(x, dtype="float32") for x in rows.terms])
-    _, _, directions = np.linalg.svd(matrix, full_matrices=False)
-    directions = directions[:LATENT].T.astype("float32")
+    _, directions = np.linalg.eigh(matrix.T @ matrix)  # right singular vectors, the largest last
+    directions = directions[:, : -LATENT - 1 : -1].astype("float32")
     return Voters(directions, unit(matrix @ directions), rows.label.to_numpy(dtype="float64"))
 
 
