@@ -36,6 +36,8 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order_cols: list[
         "_slice",
         F.least(F.col("_slices") - 1,
                 F.floor((F.col("_lead") - F.col("_lo")).cast("double") * F.col("_slices") / width)).cast("long"))
+    # The join leaves rows dealt by group; without this a heavy group's slices would share one task.
+    sliced = sliced.repartition(*group_cols, "_slice")
     in_slice = Window.partitionBy(*group_cols, "_slice").orderBy(*order_cols)
     sliced = sliced.withColumn("_pos_in_slice", F.row_number().over(in_slice) - 1)
     counts = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_c"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A release year is four ASCII digits in round brackets: "(1995)".
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 YEAR_GROUP = r"\((\d{4})\)"
 # Every bracketed year, together with the white space directly before it, is cut from the title.
 YEAR_WITH_LEADING_BLANKS = r"\s*\(\d{4}\)"
@@ -39,7 +40,7 @@ def normalized_genres(genres: Column) -> Column:
 
     Repeated and empty elements are kept, as the catalogue rule asks.
     """
-    pieces = F.transform(F.split(F.lower(genres), r"\|"), lambda x: F.trim(x))
+    pieces = F.transform(F.split(F.lower(genres), r"\|"), lambda x: F.btrim(x, F.lit(WHITE_SPACE)))
     return F.when(genres.isNull() | (genres == ""), F.lit("")).otherwise(
         F.array_join(F.sort_array(pieces), " "))
 

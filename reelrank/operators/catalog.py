@@ -49,7 +49,7 @@ def tag_pieces(tags: DataFrame) -> DataFrame:
     """
     pieces = (tags.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
               .select("item_id", F.explode(F.split(F.lower("tag"), r"\|")).alias("piece"))
-              .select("item_id", F.trim("piece").alias("piece"))
+              .select("item_id", F.btrim("piece", F.lit(text.WHITE_SPACE)).alias("piece"))
               .where(F.col("piece") != ""))
     return pieces.distinct()
 

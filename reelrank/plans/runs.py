@@ -87,7 +87,7 @@ def dashboard_report_run(spark: SparkSession, folder: str, out: str) -> DataFram
     _write(reports.word_frequencies(catalog.keyword_text(features)), os.path.join(out, "word_frequencies"))
     edges = cut_lineage(similarity.similarity_edges(item_vectors(spark, folder)))
     metrics = cut_lineage(graph.node_metrics(edges, features))
-    flags = graph.important_nodes(metrics)
+    flags = graph.important_nodes(graph.node_metrics(edges, features, rounded=False))
     _write(metrics.join(flags, "item_id"), os.path.join(out, "node_metrics"))
     assignment, q, rounds = graph.communities(edges)
     _write(assignment, os.path.join(out, "communities"))
@@ -99,6 +99,8 @@ def stream_recommend_run(spark: SparkSession, folder: str, out: str, model_path:
                          trigger: dict | None = None) -> DataFrame:
     """Stream the rating feed; for each batch recommend ten items from the saved model to its users.
 
+    By default a batch starts every ten seconds until the stream is stopped; with the
+    trigger ``{"availableNow": True}`` the job ends when it has read what is there.
     The model at ``model_path`` (default ``out``/model) is loaded, or fitted on the
     de-duplicated ratings and saved when missing.  Returns the log read back.
     """
@@ -108,7 +110,7 @@ def stream_recommend_run(spark: SparkSession, folder: str, out: str, model_path:
     feed = sources.table_stream(spark, tables.table_path(folder, "rating_feed"), schemas.RATING_FEED)
     log_path = os.path.join(out, "recommendation_log")
     q = recommend.start_stream_recommend(feed, model.recommend_for_users, tables.movies(spark, folder), log_path,
-                                         os.path.join(out, "_checkpoint"), trigger or {"availableNow": True})
+                                         os.path.join(out, "_checkpoint"), trigger)
     q.awaitTermination()
     return recommend.read_log(spark, log_path)
 
@@ -132,4 +134,4 @@ def dashboard_report_run_from_tables(spark: SparkSession, folder: str) -> DataFr
 
 
 def stream_recommend_run_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_recommend_run(spark, folder, work_path(spark, "stream-recommend"))
+    return stream_recommend_run(spark, folder, work_path(spark, "stream-recommend"), trigger={"availableNow": True})

@@ -234,19 +234,19 @@ def graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     return cut_lineage(similarity_edges_from_tables(spark, folder))
 
 
-def node_metrics_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+def node_metrics_from_tables(spark: SparkSession, folder: str, rounded: bool = True) -> DataFrame:
     from reelrank.operators import graph
-    return graph.node_metrics(graph_edges(spark, folder), item_features_from_tables(spark, folder))
+    return graph.node_metrics(graph_edges(spark, folder), item_features_from_tables(spark, folder), rounded)
 
 
 def important_nodes_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     from reelrank.operators import graph
-    return graph.important_nodes(node_metrics_from_tables(spark, folder))
+    return graph.important_nodes(node_metrics_from_tables(spark, folder, rounded=False))
 
 
 def important_nodes_approx_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     from reelrank.operators import graph
-    return graph.important_nodes_approx(node_metrics_from_tables(spark, folder))
+    return graph.important_nodes_approx(node_metrics_from_tables(spark, folder, rounded=False))
 
 
 def communities_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """Physical-plan properties of the ranking chain and the scans."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from reelrank.functions.numbering import number_within_groups
 from reelrank.operators import audit, catalog, content, ranking
+from reelrank.session import work_path
+from reelrank.streaming import recommend
 from tests import fixtures
 
 
@@ -22,3 +29,19 @@ def test_top_k_is_a_group_limit(spark):
     ratings, movies, tags, candidates = fixtures.frames(spark)
     best = candidates.withColumnRenamed("score", "final_score")
     assert "WindowGroupLimit" in _plan(ranking.top_k(best, 3))
+
+
+def test_slices_of_a_heavy_user_are_dealt_to_several_tasks(spark):
+    ratings = fixtures.frames(spark)[0]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_within_groups(ratings.where("ts IS NOT NULL"), ["user_id"], [F.col("ts"), F.col("item_id")], F.col("ts"))
+        assert re.search(r"Exchange hashpartitioning\(user_id#\d+L?, _slice#\d+L?", _plan(numbered))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_missing_log_is_an_empty_log(spark):
+    log = recommend.read_log(spark, work_path(spark, "no-log"))
+    assert recommend.log_top_k(log).count() == 0
