@@ -15,8 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered by one worker: about 250 MB.
-CACHE_WORDS = 1_200_000
+#: Words remembered by one worker: about 100 MB.
+CACHE_WORDS = 400_000
 #: Marks the cuts; a text that holds it is encoded whole.
 CUT = "\0"
 PLAIN = re.compile(r" ?\S+|\n")
