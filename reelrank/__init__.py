@@ -5,7 +5,7 @@ DataFrames, so Catalyst sees one declarative plan per job:
 
 * ``sources``    - declared-schema readers and writers (Parquet, CSV, JSON messages, models)
 * ``functions``  - column expressions shared by the operators (title cleaning, UTC formatting,
-                   term hashing, exact distributed selection)
+                   numbering within groups, exact distributed selection)
 * ``operators``  - catalogue cleaning, audits, splitting, content vectors, hybrid ranking,
                    evaluation, factor models, item similarity and graph analytics, reports
 * ``streaming``  - the rating stream, stream recommendations and the recommendation log

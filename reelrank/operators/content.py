@@ -2,16 +2,15 @@
 
 Vectors are kept in long form, one row per (item, feature) with a weight.  This
 is what the hashed recipe, the exact-vocabulary recipe and the raw-token recipe
-share: only the tokenizer and the token-to-feature step differ.  The hash of a
-term is computed once per distinct term, never per token occurrence.
+share: only the tokenizer and the token-to-feature step differ.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.hashing import bucket_of
 from reelrank.operators import catalog
 
 CONTENT_BUCKETS = 100
@@ -75,15 +74,19 @@ def raw_tokens(movies: DataFrame, tags: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- TF-IDF
 
+def with_buckets(terms: DataFrame, num_buckets: int) -> DataFrame:
+    """``terms`` with ``feature``, the HashingTF bucket of each ``token``."""
+    hashing = HashingTF(inputCol="_words", outputCol="_vector", numFeatures=num_buckets)
+    hashed = hashing.transform(terms.withColumn("_words", F.array("token")))
+    return hashed.select(*terms.columns, F.unwrap_udt("_vector")["indices"][0].alias("feature"))
+
+
 def term_frequencies(tokens: DataFrame, num_buckets: int | None) -> DataFrame:
     """(item_id, feature, tf).  With ``num_buckets`` the feature is the HashingTF bucket, else the term."""
     tf = tokens.groupBy("item_id", "token").agg(F.count(F.lit(1)).alias("tf"))
     if num_buckets is None:
         return tf.withColumnRenamed("token", "feature")
-    vocab = tf.select("token").distinct()
-    vocab = vocab.select("token", bucket_of(F.col("token"), num_buckets).alias("feature"))
-    return (tf.join(vocab, "token")
-            .groupBy("item_id", "feature").agg(F.sum("tf").alias("tf")))
+    return with_buckets(tf, num_buckets).groupBy("item_id", "feature").agg(F.sum("tf").alias("tf"))
 
 
 def tfidf(tokens: DataFrame, num_items: int, num_buckets: int | None) -> DataFrame:

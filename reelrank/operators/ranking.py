@@ -9,6 +9,8 @@ split a heavy user's partition at the join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,14 +109,12 @@ def top_k(best: DataFrame, k: int = DEFAULT_K, score_col: str = "final_score", r
     return best.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def hybrid_rank(candidates: DataFrame, history: DataFrame, movies: DataFrame, vectors: DataFrame,
-                k: int = DEFAULT_K, weights=DEFAULT_WEIGHTS) -> DataFrame:
-    """The whole re-ranking chain for every user in one plan.
+def hybrid_parts(candidates: DataFrame, history: DataFrame, movies: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The candidates that pass the cut-offs, with what the blend weighs.
 
     candidates: (user_id, item_id, score); history: (user_id, item_id, rating, ts)
     rows to read profiles, horizons and recency from; vectors: long hashed TF-IDF
-    (item_id, bucket, weight).  Returns user_id, item_id, score, similarity,
-    recency, final_score, rank.
+    (item_id, bucket, weight).  Returns user_id, item_id, score, similarity, recency, norm.
     """
     # History is reduced once to (user, item): the latest rating time (only the latest
     # rating of a pair can win the arg-max) and the row count (profile weights).
@@ -134,16 +134,56 @@ def hybrid_rank(candidates: DataFrame, history: DataFrame, movies: DataFrame, ve
          .join(horizon.select("user_id", "latest_ts"), "user_id")
          .join(last_rated, ["user_id", "item_id"], "left")
          .join(sims, ["user_id", "item_id"]))
-    scored = j.select(
+    return j.select(
         "user_id", "item_id", "score", "similarity",
         recency_expr(F.col("latest_ts"), F.col("rated_ts")).alias("recency"),
-        _normalized("score", "_max").alias("_norm"))
-    scored = scored.withColumn("final_score", blend(F.col("_norm"), F.col("similarity"), F.col("recency"), weights))
-    ranked = top_k(scored.drop("_norm"), k)
+        _normalized("score", "_max").alias("norm"))
+
+
+def blended_top(parts: DataFrame, k: int = DEFAULT_K, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """Each user's k best of ``hybrid_parts`` under the given weights."""
+    final_score = blend(F.col("norm"), F.col("similarity"), F.col("recency"), weights)
+    ranked = top_k(parts.withColumn("final_score", final_score), k)
     return ranked.select("user_id", "item_id", "score", "similarity", "recency", "final_score",
                          F.col("rank").cast("int").alias("rank"))
 
 
+def hybrid_rank(candidates: DataFrame, history: DataFrame, movies: DataFrame, vectors: DataFrame,
+                k: int = DEFAULT_K, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """The whole re-ranking chain for every user in one plan.
+
+    Returns user_id, item_id, score, similarity, recency, final_score, rank.
+    """
+    return blended_top(hybrid_parts(candidates, history, movies, vectors), k, weights)
+
+
+#: Weights of score, similarity and recency whose effect on coverage is compared; the first is the rule in use.
+COVERAGE_SETTINGS = {
+    "hybrid": DEFAULT_WEIGHTS,
+    "no_similarity": (0.6, 0.0, 0.2),
+    "no_recency": (0.6, 0.2, 0.0),
+    "score_only": (1.0, 0.0, 0.0),
+}
+
+
+def top_by_setting(parts: DataFrame, settings: dict[str, tuple], k: int = DEFAULT_K) -> DataFrame:
+    """Each user's k best under every setting: (setting, user_id, item_id, final_score, rank)."""
+    tops = [blended_top(parts, k, weights).select(F.lit(name).alias("setting"), "user_id", "item_id", "final_score", "rank")
+            for name, weights in settings.items()]
+    return reduce(DataFrame.unionByName, tops)
+
+
+def item_coverage(tops: DataFrame, movies: DataFrame, settings: dict[str, tuple]) -> DataFrame:
+    """Share of the catalogue that anybody's list holds, one row a setting; null for an empty catalogue."""
+    items = movies.count()
+    names = movies.sparkSession.createDataFrame([(name,) for name in settings], "setting string")
+    found = tops.groupBy("setting").agg(F.count_distinct("item_id").alias("recommended_items"))
+    return names.join(found, "setting", "left").select(
+        "setting", F.lit(items).cast("long").alias("catalogue_items"),
+        F.coalesce("recommended_items", F.lit(0)).alias("recommended_items"),
+        (F.coalesce("recommended_items", F.lit(0)) / F.lit(items or None).cast("double")).alias("coverage"))
+
+
 def recommendation_sort(recs: DataFrame, sort_by: str = "final_score", limit: int | None = 10) -> DataFrame:
     """Per user, rows ordered by ``sort_by`` descending then item_id, cut to ``limit`` (None = all)."""
     if sort_by not in ("final_score", "score", "similarity"):

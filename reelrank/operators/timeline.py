@@ -46,9 +46,9 @@ def null_tag_rows(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     return j.select("user_id", "item_id", "rating", *_times(None))
 
 
-def null_tag_count(rows: DataFrame) -> int:
-    """The reported number of null-tag rows."""
-    return rows.count()
+def null_tag_count(rows: DataFrame) -> DataFrame:
+    """One row: the number of null-tag rows."""
+    return rows.agg(F.count(F.lit(1)).alias("null_tag_rows"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests

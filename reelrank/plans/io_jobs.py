@@ -23,6 +23,12 @@ def catalog_csv_roundtrip_from_tables(spark: SparkSession, folder: str) -> DataF
     return csv_io.read_csv(spark, target, schemas.MOVIES)
 
 
-def ratings_csv_ingest(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame]:
-    """Read exported ratings CSV with the declared schema: (clean rows, quarantined raw lines)."""
-    return csv_io.read_csv_with_quarantine(spark, csv_path, schemas.RATINGS)
+def ratings_csv_ingest(spark: SparkSession, csv_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Read exported ratings CSV with the declared schema.
+
+    Lines that do not convert are written, with their raw text, to ``quarantine_path``
+    (a new folder unless given).
+    """
+    clean, quarantine = csv_io.read_csv_with_quarantine(spark, csv_path, schemas.RATINGS, multi_line=False)
+    quarantine.write.parquet(quarantine_path or work_path(spark, "ratings-quarantine"))
+    return clean

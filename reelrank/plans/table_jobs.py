@@ -6,14 +6,21 @@ lazy result of one operator (or a short composition).  Nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import audit, catalog, content, ranking, reports, split, timeline
-from reelrank.session import cut_lineage
+from reelrank.session import cut_lineage, ensure_checkpoint_dir, work_path, written
 from reelrank.sources import tables
 
 
+def _report(figures: DataFrame, path: str | None) -> None:
+    """Write a job's figures to ``path``, or to a new folder below the shared one."""
+    figures.write.parquet(path or work_path(figures.sparkSession, "report"))
+
+
 # ---------------------------------------------------------------- catalogue
 
 def title_year_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,15 +65,27 @@ def null_status_counts_from_tables(spark: SparkSession, folder: str) -> DataFram
     return timeline.null_status_counts(tables.ratings(spark, folder), tables.tags(spark, folder))
 
 
-def null_tag_rows_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.null_tag_rows(tables.ratings(spark, folder), tables.tags(spark, folder))
+def null_tag_rows_from_tables(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """The rows; their number is written to ``report_path``."""
+    rows = written(timeline.null_tag_rows(tables.ratings(spark, folder), tables.tags(spark, folder)), "null-tag-rows")
+    _report(timeline.null_tag_count(rows), report_path)
+    return rows
 
 
-def duplicate_audit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _summary = audit.duplicate_audit(tables.ratings(spark, folder))
+def duplicate_audit_from_tables(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """The repeated rows; total, distinct and surplus row counts are written to ``report_path``."""
+    rows, summary = audit.duplicate_audit(tables.ratings(spark, folder))
+    _report(summary, report_path)
     return rows
 
 
+def input_audit_run_from_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Audit of all raw tables before training; the rows it counts are written below ``out``."""
+    inputs = {"ratings": tables.ratings(spark, folder), "tags": tables.tags(spark, folder),
+              "movies": tables.movies(spark, folder)}
+    return audit.input_audit(inputs, out or work_path(spark, "input-audit"))
+
+
 def ratings_dedup_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return audit.ratings_dedup(tables.ratings(spark, folder))
 
@@ -138,33 +157,49 @@ def user_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- factor model
 
-def _model_folder(spark: SparkSession, name: str) -> str:
-    from reelrank.session import work_path
-    return work_path(spark, name)
-
-
 def als_fit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     from reelrank.operators import factor
     sp = split.temporal_split(tables.ratings(spark, folder))
-    _model, predictions = factor.als_fit_predictions(sp, model_path=_model_folder(spark, "als-fit"))
+    _model, predictions = factor.als_fit_predictions(sp, model_path=work_path(spark, "als-fit"))
     return predictions
 
 
-def als_tune_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+def tuned_model_path(spark: SparkSession, folder: str) -> str:
+    """Where the session keeps the tuned model of a table folder."""
+    return f"{ensure_checkpoint_dir(spark)}/tuned-model-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+
+
+def _tuned_model(spark: SparkSession, folder: str, path: str | None, force_train: bool):
     from reelrank.operators import factor
     train = split.train_rows(split.temporal_split(tables.ratings(spark, folder)))
-    path = _model_folder(spark, "als-tuned")
-    model, metrics = factor.tune(train)
-    model.save(path)
-    metrics.write.mode("overwrite").parquet(f"{path}/tuning")
-    return spark.read.parquet(f"{path}/tuning")
+    path = path or tuned_model_path(spark, folder)
+    model, _trained = factor.load_or_train(spark, path, train, force_train=force_train)
+    return model, spark.read.parquet(f"{path}/tuning")
+
+
+def als_tune_from_tables(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Tune anew on the train split, save the model at ``path`` and return the metrics of all settings."""
+    return _tuned_model(spark, folder, path, force_train=True)[1]
+
+
+def tuning_metrics_from_tables(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The metrics stored with the latest tuned model; tunes only if there is none."""
+    return _tuned_model(spark, folder, path, force_train=False)[1]
+
+
+def model_store_from_tables(spark: SparkSession, folder: str, path: str | None = None,
+                            force_train: bool = False) -> DataFrame:
+    """The tuned model saved at ``path``, or tuned and saved now: one row on its size."""
+    model, _metrics = _tuned_model(spark, folder, path, force_train)
+    users, items = model.model.userFactors.count(), model.model.itemFactors.count()
+    return spark.createDataFrame([(model.rank, users, items)], "rank int, users bigint, items bigint")
 
 
 def _model_on_all_ratings(spark: SparkSession, folder: str):
     from reelrank.operators import factor
     history = audit.clean_history(tables.ratings(spark, folder))
     model = factor.fit(history)
-    model.save(_model_folder(spark, "als-all"))
+    model.save(work_path(spark, "als-all"))
     return model, history
 
 
@@ -185,16 +220,15 @@ def hybrid_recommend_als_from_tables(spark: SparkSession, folder: str) -> DataFr
     return ranking.hybrid_rank(candidates, history, tables.movies(spark, folder), hashed_vectors(spark, folder))
 
 
-def model_store_from_tables(spark: SparkSession, folder: str, force_train: bool = False) -> DataFrame:
-    """Load-or-train on the train split with a small grid; reports what the store did."""
-    from reelrank.operators import factor
-    train = split.train_rows(split.temporal_split(tables.ratings(spark, folder)))
-    path = _model_folder(spark, "als-store")
-    model, trained = factor.load_or_train(spark, path, train, force_train=force_train, tune_grid=False)
-    reloaded, trained_again = factor.load_or_train(spark, path, train)
-    return spark.createDataFrame(
-        [(path, model.rank, trained, trained_again, reloaded.model.itemFactors.count())],
-        "path string, rank int, trained boolean, retrained_on_reload boolean, items bigint")
+def user_item_coverage_from_tables(spark: SparkSession, folder: str, lists_path: str | None = None) -> DataFrame:
+    """Catalogue coverage of the top 10 by re-ranking setting; the lists are written to ``lists_path``."""
+    model, history = _model_on_all_ratings(spark, folder)
+    movies = tables.movies(spark, folder)
+    candidates = model.recommend_all(100).select("user_id", "item_id", "score")
+    parts = written(ranking.hybrid_parts(candidates, history, movies, hashed_vectors(spark, folder)), "hybrid-parts")
+    lists_path = lists_path or work_path(spark, "coverage-lists")
+    ranking.top_by_setting(parts, ranking.COVERAGE_SETTINGS).write.parquet(lists_path)
+    return ranking.item_coverage(spark.read.parquet(lists_path), movies, ranking.COVERAGE_SETTINGS)
 
 
 # ---------------------------------------------------------------- similarity graph
@@ -249,9 +283,12 @@ def important_nodes_approx_from_tables(spark: SparkSession, folder: str) -> Data
     return graph.important_nodes_approx(node_metrics_from_tables(spark, folder, rounded=False))
 
 
-def communities_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+def communities_from_tables(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
+    """The partition; its modularity is written to ``report_path``."""
     from reelrank.operators import graph
-    assignment, _q, _rounds = graph.communities(graph_edges(spark, folder))
+    edges = graph_edges(spark, folder)
+    assignment, _q, _rounds = graph.communities(edges)
+    _report(graph.modularity(edges, assignment), report_path)
     return assignment
 
 

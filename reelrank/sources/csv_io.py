@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.session import written
+
 # Read-side marker for "field was empty and unquoted": such fields become null,
 # while a quoted empty field stays an empty string.
 _UNQUOTED_EMPTY = "\u0000␀\u0000"
@@ -54,16 +56,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "PERMISSIVE").csv(path)
 
 
-def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
+                             multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined lines): lines that fail type conversion keep their raw text.
 
-    The corrupt-record column is materialised once (persisted), because Spark cannot
-    filter on it straight from the file scan.
+    The parsed lines are written once, because Spark cannot filter on the raw line
+    straight from the file scan.  Without ``multi_line`` large files are read in
+    parts; use it for tables whose fields hold no line breaks.
     """
     with_raw = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = (spark.read.schema(with_raw).options(**READ_OPTIONS)
+    parsed = (spark.read.schema(with_raw).options(**READ_OPTIONS | {"multiLine": str(multi_line).lower()})
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-              .csv(path)).persist()
+              .csv(path))
+    parsed = written(parsed, "csv-lines")
     clean = parsed.where(F.col(CORRUPT_COLUMN).isNull()).select(*[f.name for f in schema.fields])
     quarantine = parsed.where(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("raw_line"))
     return clean, quarantine

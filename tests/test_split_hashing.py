@@ -4,9 +4,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.hashing import bucket_of, term_bucket
 from reelrank.functions.numbering import global_index, number_within_groups
-from reelrank.operators import split
+from reelrank.operators import content, split
 from tests.helpers import sf_dir
 
 
@@ -36,12 +35,12 @@ def test_split_laws(spark):
 def test_bucket_matches_mllib(spark):
     # Made-up terms of varied byte lengths and scripts.
     terms = ["", "a", "ab", "abc", "abcd", "drama", "sci-fi", "amélie", "夜の港", "дорога", "🎬 film"]
-    df = spark.createDataFrame([(t,) for t in terms], "t string")
-    mine = {r["t"]: r["b"] for r in df.select("t", bucket_of(F.col("t"), 100).alias("b")).collect()}
+    df = spark.createDataFrame([(t,) for t in terms], "token string")
+    mine = {r["token"]: r["feature"] for r in content.with_buckets(df, 100).collect()}
     tf = HashingTF(inputCol="words", outputCol="v", numFeatures=100)
     for t in terms:
         vec = tf.transform(spark.createDataFrame([([t],)], "words array<string>")).first()["v"]
-        assert list(vec.indices) == [mine[t]] == [term_bucket(t, 100)]
+        assert list(vec.indices) == [mine[t]]
 
 
 def test_global_index_is_dense_and_ordered(spark):
