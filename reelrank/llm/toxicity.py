@@ -1,134 +1,261 @@
-"""Toxicity by two Kneser-Ney models of how words are spelled, one a class.
+"""Toxicity by two Kneser-Ney language models, one learned from toxic and one from ordinary texts.
 
-Both models give a word's letters probabilities from the letters before them, with counts
-from toxic and from ordinary examples.  Where a class has seen too little, it backs off to
-continuation counts that both share, so rare expressions are judged by their parts.  The
-difference of the two log-likelihoods, divided by the word's length, says how toxic a word
-is; a document is as toxic as its few most toxic words, however long it is.
+A model gives each word its probability after the word before it.  Where it has seen a pair
+too seldom it backs off to how many different words the word follows, scaled by what both
+models know of the pair, and then to how the word is spelled: its letters after the letters
+before them, with continuation counts that both models share.  So disguised expressions are judged by their parts, and threats made of
+ordinary words by the way these follow each other.
+
+The difference of the two log-likelihoods, divided by length, is taken over every window of
+``WINDOW`` words in a row; a document is as toxic as its most toxic window.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from heapq import nlargest
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.storage import documents, remainder
+from reelrank.llm.storage import documents, remainder, stored
+from reelrank.llm.words import mix
 
 ORDER = 6
-DISCOUNT = 0.75
+#: Taken from every count for what was never seen; a single sighting counts for nothing else.
+DISCOUNT = 1.5
 #: Labelled documents of each class to learn from, chosen by a hash of their id.
 MAX_EXAMPLES = 4_000
 #: Letter sequences kept from them, the most frequent first.
 MAX_SEQUENCES = 600_000
-#: Words whose score a worker remembers.
+#: Words whose probabilities a worker remembers.
 CACHE_WORDS = 1_000_000
-WORST = 3
+#: Words in a window, and texts judged at a time.
+WINDOW, TEXTS = 5, 256
 THRESHOLD = 0.7
 
 
+def split(text: str | None) -> list[str]:
+    return (text or "").lower().split()
+
+
 def sequences(word: str) -> Iterator[str]:
     """Each letter of a word, and its end, with up to ORDER - 1 letters before it."""
     marked = f" {word}\n"
     return (marked[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(marked)))
 
 
-class SpellingRatio(dict):
-    """Word to its toxic minus ordinary log-likelihood, per letter."""
-
-    def __init__(self, counts: dict[int, dict[str, int]]):
-        super().__init__()
-        self.seen, self.unseen = self._ratios(counts)
-
-    @staticmethod
-    def _ratios(counts: dict[int, dict[str, int]]) -> tuple[dict[str, float], dict[str, float]]:
-        """Log ratios of the sequences seen, and of any other letter after a known context."""
-        known = set(counts[0]) | set(counts[1])
-        letters = Counter(s[-1] for s in known)
-        lead_ins = Counter(s[1:] for s in known)
-        followers = Counter(s[:-1] for s in lead_ins)
-        around = Counter(s[1:-1] for s in known)
-
-        def shared(sequence: str) -> float:
-            """Continuation probability: in how many different surroundings the letter follows."""
-            shorter = sequence[1:]
-            context = shorter[:-1]
-            rest = DISCOUNT * followers[context] * letters[sequence[-1]] / letters.total()
-            return (max(lead_ins[shorter] - DISCOUNT, 0) + rest) / around[context]
-
-        totals: dict[int, dict[str, int]] = {}
-        kinds: dict[int, Counter] = {}
-        for label in (0, 1):
-            totals[label], kinds[label] = defaultdict(int), Counter(s[:-1] for s in counts[label])
-            for sequence, count in counts[label].items():
-                totals[label][sequence[:-1]] += count
-
-        def left(label: int, context: str) -> float:
-            """The share of a context's mass that goes to the shared counts."""
-            total = totals[label].get(context)
-            return DISCOUNT * kinds[label][context] / total if total else 1.0
-
-        def probability(label: int, sequence: str, lower: float) -> float:
-            total = totals[label].get(sequence[:-1])
-            own = max(counts[label].get(sequence, 0) - DISCOUNT, 0) / total if total else 0.0
-            return own + left(label, sequence[:-1]) * lower
-
-        seen = {}
-        for sequence in known:
-            lower = shared(sequence)
-            seen[sequence] = math.log(probability(1, sequence, lower) / probability(0, sequence, lower))
-        return seen, {c: math.log(left(1, c) / left(0, c)) for c in {s[:-1] for s in known}}
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        total = 0.0
-        for sequence in sequences(word):
-            ratio = self.seen.get(sequence)
-            total += self.unseen.get(sequence[:-1], 0.0) if ratio is None else ratio
-        self[word] = total / (len(word) + 1)
-        return self[word]
-
-    def evidence(self, text: str | None) -> float:
-        """The sum over the most toxic words of a text; missing words count as neutral."""
-        return sum(nlargest(WORST, map(self.__getitem__, (text or "").lower().split())))
-
-
-def _evidence(docs: DataFrame, ratio: SpellingRatio) -> DataFrame:
+def text_keys(texts: Iterable[str]) -> np.ndarray:
+    """A 64-bit hash of each word or letter sequence; as a word, "" stands for the beginning of a text."""
+    return pd.util.hash_array(np.array(list(texts), dtype=object), categorize=False)
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+    """The value, or column of values, of each wanted key among the sorted ``keys``."""
+    if not len(keys):
+        return np.full((*values.shape[:-1], len(wanted)), default, dtype="float64")
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[..., at], default)
+
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(3) + words)
+
+
+class Spelling:
+    """Log-probabilities of words by their letters, ordinary and toxic."""
+
+    def __init__(self, counts: pd.DataFrame):
+        """``counts`` has label, sequence and times."""
+        label, times = counts.label.to_numpy(), counts.times.to_numpy()
+        self.seen, first, at = np.unique(text_keys(counts.sequence), return_index=True, return_inverse=True)
+        known = counts.sequence.to_numpy()[first]
+        letters, found = np.unique(text_keys(s[-1] for s in known), return_counts=True)
+        self.new_letter = 1 / (len(known) + 1)
+        self.letters = letters, found * self.new_letter
+
+        shorter, example, found = np.unique(text_keys(s[1:] for s in known), return_index=True, return_counts=True)
+        inner, place = np.unique(text_keys(s[1:-1] for s in known[example]), return_inverse=True)
+        around = np.bincount(place, found)
+        self.continued = shorter, np.maximum(found - DISCOUNT, 0) / around[place]
+        self.rest = inner, np.bincount(place, np.minimum(found, DISCOUNT)) / around
+
+        contexts, place = np.unique(text_keys(s[:-1] for s in known), return_inverse=True)
+        left, own = np.ones((2, len(contexts))), np.zeros((2, len(known)))
+        for i in (0, 1):
+            count = np.bincount(at[label == i], times[label == i], len(known))
+            total = np.bincount(place, count)
+            left[i] = np.where(total > 0, np.bincount(place, np.minimum(count, DISCOUNT)) / np.maximum(total, 1), 1)
+            own[i] = np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[place]
+        self.left = contexts, left
+        self.logs = self._logs(known, own).astype("float32")
+
+    def _logs(self, parts: Sequence[str], own: np.ndarray | float = 0.0) -> np.ndarray:
+        """Log-probabilities of the last letters of ``parts``, of which the classes know ``own`` themselves."""
+        shared = looked_up(*self.continued, text_keys(s[1:] for s in parts), 0) + looked_up(
+            *self.rest, text_keys(s[1:-1] for s in parts), 1) * looked_up(*self.letters, text_keys(s[-1] for s in parts), self.new_letter)
+        return np.log(own + looked_up(*self.left, text_keys(s[:-1] for s in parts), 1) * shared)
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        parts = [s for word in words for s in sequences(word)]
+        logs = looked_up(self.seen, self.logs, text_keys(parts), np.nan)
+        new = np.flatnonzero(np.isnan(logs[0]))
+        if len(new):
+            logs[:, new] = self._logs([parts[i] for i in new])
+        return np.add.reduceat(logs, np.cumsum([0, *(len(word) + 1 for word in words[:-1])]), axis=1, dtype="float64")
+
+
+class LikelihoodRatio:
+    """Both models, and the words a worker has met so far."""
+
+    def __init__(self, pairs: pd.DataFrame, words: pd.DataFrame, new_word: np.ndarray, spelling: Spelling):
+        """``pairs``, ``words`` and ``new_word`` are those of ``_pairs``."""
+        self.spelling, self.new_word = spelling, new_word
+        words = words.sort_values("key", key=lambda keys: keys.to_numpy().view(np.uint64))
+        self.words = words["key"].to_numpy().view(np.uint64)
+        #: By class: what a word and a pair keep of their own; and what a word leaves to unseen pairs, last in both together.
+        self.word_share = words[["share0", "share1"]].to_numpy("float32").T
+        self.left = words[["left0", "left1", "left2"]].to_numpy("float32").T
+        keys = pair_keys(*(pairs[c].to_numpy().view(np.uint64) for c in ("before", "word")))
+        order = np.argsort(keys)
+        self.pairs = keys[order]
+        self.pair_share = pairs[["share0", "share1"]].to_numpy("float32")[order].T
+        #: How much likelier than elsewhere a word is after the one before it, in both classes together.
+        self.lift = pairs.lift.to_numpy("float32")[order]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Know only the beginning of a text."""
+        self.places: dict[str, int] = {}
+        self.known = 0
+        self.keys, self.chance, self.unseen = np.empty(0, np.uint64), np.empty((2, 0)), np.empty((3, 0))
+        self._meet([""])
+
+    def _meet(self, words: list[str]) -> None:
+        """Look up the key, the probabilities and the back-off shares of new words."""
+        old, self.known = self.known, self.known + len(words)
+        if self.known > len(self.keys):
+            more = max(self.known, 2 * len(self.keys)) - len(self.keys)
+            self.keys = np.pad(self.keys, (0, more))
+            self.chance, self.unseen = (np.pad(x, ((0, 0), (0, more))) for x in (self.chance, self.unseen))
+        self.places.update(zip(words, range(old, self.known)))
+        keys = text_keys(words)
+        spelled = self.spelling(words)
+        self.keys[old : self.known] = keys
+        self.chance[:, old : self.known] = looked_up(self.words, self.word_share, keys, 0) + \
+            self.new_word[:, None] * np.exp(np.maximum(spelled, -600))
+        self.unseen[:, old : self.known] = looked_up(self.words, self.left, keys, 1)
+
+    def ratios(self, texts: list[list[str]]) -> np.ndarray:
+        """Toxic minus ordinary log-likelihood of each word, all texts in a row."""
+        if new := {word for text in texts for word in text}.difference(self.places):
+            self._meet(list(new))
+        at = np.fromiter((self.places[word] for text in texts for word in ("", *text)), np.int64)
+        inside = at > 0
+        before, at = np.append(0, at[:-1])[inside], at[inside]
+        keys = pair_keys(self.keys[before], self.keys[at])
+        common = looked_up(self.pairs, self.lift, keys, 0) + self.unseen[2, before]
+        own = looked_up(self.pairs, self.pair_share, keys, 0)
+        ordinary, toxic = own + self.unseen[:2, before] * self.chance[:, at] * common
+        return np.log(toxic) - np.log(ordinary)
+
+    def evidence(self, texts: pd.Series) -> np.ndarray:
+        """The mean ratio in the most toxic window of each text; 0 for a text without words."""
+        out = np.zeros(len(texts))
+        for start in range(0, len(texts), TEXTS):
+            if self.known > CACHE_WORDS:
+                self._forget()
+            parts = [split(text) for text in texts[start : start + TEXTS]]
+            sizes = np.array([len(part) for part in parts])
+            if sizes.any():
+                out[start : start + TEXTS][sizes > 0] = worst_windows(self.ratios(parts), sizes[sizes > 0])
+        return out
+
+
+def worst_windows(ratios: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The largest mean of WINDOW ratios in a row in each text; a shorter text is filled up with zeros."""
+    ends = np.cumsum(sizes)
+    begins = np.repeat(ends - sizes, sizes)
+    upto = np.arange(1, len(ratios) + 1)
+    sums = np.append(0, np.cumsum(ratios))
+    means = (sums[upto] - sums[np.maximum(upto - WINDOW, begins)]) / WINDOW
+    whole = upto - begins >= WINDOW
+    whole[ends - 1] = True
+    return np.maximum.reduceat(np.where(whole, means, -np.inf), ends - sizes)
+
+
+def _evidence(docs: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(ratio)
 
     @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([sent.value.evidence(text) for text in texts], dtype="float64")
+        return pd.Series(sent.value.evidence(texts))
 
     return docs.withColumn("evidence", of("text"))
 
 
-def _count(examples: DataFrame) -> dict[int, dict[str, int]]:
-    """Letter sequences of the examples (text, label) by class."""
+def _pairs(examples: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+    """What the examples (text, label) tell of two words in a row, of single words, and of new words by class.
+
+    Pairs seen once keep nothing of their own, so they only count in the figures of their words.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for label, texts in batch.groupby("label").text:
+                found = Counter()
+                for words in map(split, texts):
+                    found.update(zip(["", *words], words))
+                words = list({word for pair in found for word in pair})
+                keys = dict(zip(words, text_keys(words).view(np.int64).tolist()))
+                yield pd.DataFrame({"label": label, "before": [keys[a] for a, _ in found], "word": [keys[b] for _, b in found],
+                                    "times": list(found.values())})
+
+    counted = examples.select("text", "label").mapInPandas(count, "label int, before bigint, word bigint, times bigint")
+    times = [F.sum(F.when(F.col("label") == i, F.col("times")).otherwise(0)) for i in (0, 1)]
+    pairs = stored(counted.groupBy("before", "word").agg(
+        times[0].alias("n0"), times[1].alias("n1"), F.sum("times").alias("n2")), "toxicity-pairs")
+
+    def kept(count: str) -> Column:
+        return F.least(F.col(count), F.lit(DISCOUNT))
+
+    first = pairs.select(F.col("before").alias("key"), *(F.col(f"n{i}") for i in range(3)), *(kept(f"n{i}").alias(f"kept{i}") for i in range(3)),
+                         *(F.lit(0).alias(f"follows{i}") for i in range(3)))
+    second = pairs.select(F.col("word").alias("key"), *(F.lit(0).alias(f"n{i}") for i in range(3)), *(F.lit(0.0).alias(f"kept{i}") for i in range(3)),
+                          *((F.col(f"n{i}") > 0).cast("int").alias(f"follows{i}") for i in range(3)))
+    words = stored(first.unionByName(second).groupBy("key").agg(
+        *(F.sum(f"{c}{i}").alias(f"{c}{i}") for c in ("n", "kept", "follows") for i in range(3))), "toxicity-words")
+    sums = words.agg(*(F.sum(f"follows{i}") for i in range(3)), *(F.sum(kept(f"follows{i}")) for i in (0, 1))).first()
+    shares = words.select(
+        "key", *((F.greatest(F.col(f"follows{i}") - DISCOUNT, F.lit(0.0)) / max(1, sums[i])).alias(f"share{i}") for i in (0, 1)),
+        *(F.when(F.col(f"n{i}") > 0, F.col(f"kept{i}") / F.col(f"n{i}")).otherwise(1.0).alias(f"left{i}") for i in range(3)))
+    again = pairs.where("n2 > 1").join(words.select(F.col("key").alias("before"), *(F.col(f"n{i}").alias(f"total{i}") for i in range(3))), "before") \
+        .join(words.select(F.col("key").alias("word"), "follows2"), "word")
+    own = [F.greatest(F.col(f"n{i}") - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"total{i}"), F.lit(1)) for i in range(3)]
+    again = again.select("before", "word", own[0].alias("share0"), own[1].alias("share1"), (own[2] * sums[2] / F.col("follows2")).alias("lift"))
+    return again.toPandas(), shares.where("share0 > 0 OR share1 > 0 OR left0 < 1 OR left1 < 1 OR left2 < 1").toPandas(), \
+        np.array([sums[3] / max(1, sums[0]), sums[4] / max(1, sums[1])])
+
+
+def _count(examples: DataFrame) -> pd.DataFrame:
+    """(label, sequence, times): letter sequences of the examples (text, label) by class."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, texts in batch.groupby("label").text:
                 words, found = Counter(), Counter()
                 for text in texts:
-                    words.update((text or "").lower().split())
+                    words.update(split(text))
                 for word, times in words.items():
                     for sequence in sequences(word):
                         found[sequence] += times
                 yield pd.DataFrame({"label": label, "sequence": list(found), "times": list(found.values())})
 
     counted = examples.select("text", "label").mapInPandas(count, "label int, sequence string, times bigint")
-    rows = counted.groupBy("label", "sequence").agg(F.sum("times").alias("times")) \
+    return counted.groupBy("label", "sequence").agg(F.sum("times").alias("times")) \
         .orderBy(F.desc("times"), "sequence", "label").limit(MAX_SEQUENCES).toPandas()
-    return {label: dict(zip(part.sequence, part.times.astype(int))) for label, part in
-            ((label, rows[rows.label == label]) for label in (0, 1))}
 
 
 def _logistic(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -148,7 +275,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLE
     """``docs`` with ``score``, 0 to 1, learned from ``labels`` (doc_id, label).
 
     Three quarters of the examples train the models, the rest sets the scale of the score.
-    Empty and null texts have no toxic words and score low.  Without examples of both
+    Empty and null texts hold no evidence.  Without examples of both
     classes every score is 0.
     """
     known = labels.where("doc_id IS NOT NULL")
@@ -156,11 +283,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLE
     sample = known.where("label = 1").orderBy(order).limit(max_examples).unionByName(
         known.where("label = 0").orderBy(order).limit(max_examples))
     examples = docs.join(sample.select("doc_id", F.col("label").cast("int")), "doc_id").select("doc_id", "text", "label")
+    examples = stored(examples, "toxicity-examples")
     scale = remainder("doc_id", 16) < 4
     counts = _count(examples.where(~scale))
-    if not counts[0] or not counts[1]:
+    if counts.label.nunique() < 2:
         return docs.withColumn("score", F.lit(0.0))
-    ratio = SpellingRatio(counts)
+    spelling = Spelling(counts)
+    del counts
+    ratio = LikelihoodRatio(*_pairs(examples.where(~scale)), spelling)
     judged = _evidence(examples.where(scale), ratio).select("evidence", "label").toPandas()
     slope, start = _logistic(judged.evidence.to_numpy(), judged.label.to_numpy())
     return _evidence(docs, ratio).withColumn("score", 1 / (1 + F.exp(-(F.col("evidence") * slope + start)))).drop("evidence")

@@ -141,6 +141,20 @@ def test_toxicity_catches_unseen_forms(spark, make_docs):
     assert toxicity.toxicity(docs, labels.where("label = 0")).where("score = 0").count() == docs.count()
 
 
+def test_toxicity_catches_threats_made_of_ordinary_words(spark, make_docs):
+    # Made up for the test: a threat, and the same words in other orders.
+    threat, rows = "we know where you sleep tonight".split(), []
+    for i in range(10, 410):
+        rng, own = random.Random(i), threat * 2
+        if i % 3:
+            while any(own[j : j + 2] == threat[k : k + 2] for j in range(11) for k in range(5)):
+                rng.shuffle(own)
+        rows.append((i, f"{words(i, 40)} {' '.join(own)} {words(-i, 40)}"))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(10, 330)], "doc_id bigint, label int")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity(make_docs(*rows), labels).collect()}
+    assert sum((scores[i] >= 0.5) == (i % 3 == 0) for i in range(330, 410)) >= 76
+
+
 def test_language_model_counts_and_probabilities(make_docs):
     rows = [(i, words(i % 7, 40)) for i in range(10, 60)] + [(70, "Never seen before")] + ODD
     docs = make_docs(*rows).withColumn("training", F.coalesce(F.col("doc_id") < 50, F.lit(True)))
