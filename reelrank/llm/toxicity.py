@@ -28,8 +28,6 @@ ORDER = 6
 DISCOUNT = 1.5
 #: Labelled documents of each class to learn from, chosen by a hash of their id.
 MAX_EXAMPLES = 4_000
-#: Letter sequences kept from them, the most frequent first.
-MAX_SEQUENCES = 600_000
 #: Words whose probabilities a worker remembers.
 CACHE_WORDS = 1_000_000
 #: Words in a window, and texts judged at a time.
@@ -254,8 +252,7 @@ def _count(examples: DataFrame) -> pd.DataFrame:
                 yield pd.DataFrame({"label": label, "sequence": list(found), "times": list(found.values())})
 
     counted = examples.select("text", "label").mapInPandas(count, "label int, sequence string, times bigint")
-    return counted.groupBy("label", "sequence").agg(F.sum("times").alias("times")) \
-        .orderBy(F.desc("times"), "sequence", "label").limit(MAX_SEQUENCES).toPandas()
+    return counted.groupBy("label", "sequence").agg(F.sum("times").alias("times")).toPandas()
 
 
 def _logistic(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:

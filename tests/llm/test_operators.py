@@ -155,6 +155,14 @@ def test_toxicity_catches_threats_made_of_ordinary_words(spark, make_docs):
     assert sum((scores[i] >= 0.5) == (i % 3 == 0) for i in range(330, 410)) >= 76
 
 
+def test_toxicity_learns_from_every_letter_sequence(spark):
+    rng = random.Random(8)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=14)) for _ in range(70_000))
+    found = toxicity._count(spark.createDataFrame([(text, 0), ("你好", 1)], "text string, label int"))
+    expected = {s for word in text.split() for s in toxicity.sequences(word)}
+    assert len(expected) > 600_000 and set(found.sequence[found.label == 0]) == expected and (found.label == 1).sum() == 3
+
+
 def test_language_model_counts_and_probabilities(make_docs):
     rows = [(i, words(i % 7, 40)) for i in range(10, 60)] + [(70, "Never seen before")] + ODD
     docs = make_docs(*rows).withColumn("training", F.coalesce(F.col("doc_id") < 50, F.lit(True)))
