@@ -4,17 +4,18 @@ Words are the symbols: A-Z in lower case, cut at white space and ASCII punctuati
 walk reads a window of words; at each step it notes the word under its pointer and moves on
 or stays, as a hash of word and step decides.  Windows a few edits apart fall back into step,
 so edit distance becomes Hamming distance between the notes (Chakraborty, Goldenberg and
-Koucky, 2016).  One sampled step from each third makes a signature; with ``REPEATS`` signatures over each
-of ``WALKS`` walks, texts within the allowed edits share one in about nine cases of ten at the
-limit, and always if the passage is whole.
+Koucky, 2016).  One sampled step from each third, or quarter, makes a signature, and no walk
+reads past its window; ``REPEATS`` signatures over each of ``WALKS`` walks are compared.
 
-A window size suits items of about its length.  Documents are read at every ``size // 3``-th
-word, and each item from as many offsets, so that one of its windows lines up exactly.
+Documents are read at every ``size // 3``-th word, and items at every word where a window fits,
+so that a whole passage always shares a window.  Windows are short, so that most passages with
+as many edits as allowed have one with few of them.
 Every candidate is then checked by its true edit distance to the whole item.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,7 +27,9 @@ from reelrank.llm.storage import documents
 from reelrank.llm.words import BLANKS, mix, word_hashes
 
 SIMILARITY = 0.8
-WALKS, REPEATS, SAMPLED = 2, 10, 3
+WALKS, REPEATS = 2, 10
+#: Words in the largest windows: short enough that some window of an edited passage has few edits.
+LARGEST = 12
 #: Benchmark items compared in one pass over the documents; more take more passes.
 ITEMS_PER_PASS = 20_000
 #: Texts, and windows, handled at a time.
@@ -37,9 +40,9 @@ SEPARATORS = BLANKS | np.array([b < 128 and not chr(b).isalnum() for b in range(
 
 
 def window_size(words: int) -> int:
-    """The largest of 5, 8, 12, 19, ... whose windows fit an item from every offset; 0 if none does."""
+    """The largest of 5, 8 and 12 whose windows fit an item from every offset; 0 if none does."""
     size, larger = 0, 5
-    while larger + stride(larger) - 1 <= words:
+    while larger <= LARGEST and larger + stride(larger) - 1 <= words:
         size, larger = larger, larger * 8 // 5
     return size
 
@@ -50,18 +53,21 @@ def stride(size: int) -> int:
 
 def signatures(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """WALKS * REPEATS signatures of each window of ``size`` words, one row a repeat."""
-    out, steps = [], 2 * size // SAMPLED * SAMPLED
+    sampled_steps = 3 if size < LARGEST else 4  # more of them find fewer chance matches, but need longer windows
+    out, steps = [], 2 * size // sampled_steps * sampled_steps
     for walk in range(WALKS):
         choice = np.random.default_rng([size, walk])
         symbols = mix(words + np.uint64(walk))
         notes = np.empty((steps, len(starts)), dtype=np.uint64)
-        at = starts.copy()
+        at, ends = starts.copy(), starts + size
         for step in range(steps):
             note = symbols.take(at, mode="clip", out=notes[step])
+            if step >= size:
+                note[at >= ends] = 0
             at += (note >> np.uint64(step % 64) & np.uint64(1)).view(np.int64)
         for _ in range(REPEATS):
-            sampled = np.arange(SAMPLED) * (steps // SAMPLED) + choice.integers(0, steps // SAMPLED, SAMPLED)
-            factors = choice.integers(1, 1 << 63, SAMPLED, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+            sampled = np.arange(sampled_steps) * (steps // sampled_steps) + choice.integers(0, steps // sampled_steps, sampled_steps)
+            factors = choice.integers(1, 1 << 63, sampled_steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
             out.append(sum(notes[s] * f for s, f in zip(sampled[1:], factors)) + notes[sampled[0]] * factors[-1])
     return np.stack(out)
 
@@ -91,7 +97,7 @@ class Sketches:
         found: dict[int, list] = {}
         for number, words in enumerate(self.items):
             if size := window_size(len(words)):
-                offsets = np.arange(stride(size))
+                offsets = np.arange(len(words) - size + 1)
                 signed = signatures(words, offsets, size)
                 found.setdefault(size, []).append(
                     (signed.ravel(), np.full(signed.size, number), np.tile(offsets, len(signed))))
@@ -122,6 +128,22 @@ class Sketches:
                 out.update((int(texts[w]), int(n), int(starts[w] - o)) for n, o in zip(numbers[a:b], offsets[a:b]))
         return out
 
+    def _allowed(self, number: int) -> int:
+        return int(len(self.items[number]) * (1 - SIMILARITY) + 1e-9)
+
+    def _places(self, candidates: set[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first and last beginning), with beginnings that edits may have moved apart taken together."""
+        place = None
+        for text, number, begin in sorted(candidates):
+            if place and place[:2] == (text, number) and begin - place[3] <= self._allowed(number):
+                place = (*place[:3], begin)
+            else:
+                if place:
+                    yield place
+                place = text, number, begin, begin
+        if place:
+            yield place
+
     def matches(self, texts: pa.Array) -> list[dict[int, int]]:
         """For each text, the items it contains and the edits each of them takes."""
         out: list[dict[int, int]] = []
@@ -129,10 +151,10 @@ class Sketches:
             words, edges = word_hashes(texts[at : at + TEXTS], SEPARATORS)
             found: list[dict[int, int]] = [{} for _ in edges[1:]]
             for size in self.tables:
-                for text, number, begin in sorted(self._candidates(words, edges, size)):
+                for text, number, begin, last in self._places(self._candidates(words, edges, size)):
                     item = self.items[number]
-                    allowed = int(len(item) * (1 - SIMILARITY) + 1e-9)
-                    region = words[max(edges[text], begin - allowed) : min(edges[text + 1], begin + len(item) + allowed)]
+                    allowed = self._allowed(number)
+                    region = words[max(edges[text], begin - allowed) : min(edges[text + 1], last + len(item) + allowed)]
                     absent = self.vocabularies[number].difference(region.tolist())
                     if len(absent) <= allowed and found[text].get(number) != 0:
                         taken = edits(item, region)

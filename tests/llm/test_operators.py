@@ -218,6 +218,24 @@ def test_leak_recall_within_the_allowed_edits():
     assert sum(i in row for i, row in enumerate(found)) >= 0.9 * len(items)
 
 
+@pytest.mark.parametrize("shortest, longest, count", [(5, 9, 200), (10, 60, 200), (200, 300, 40)])
+def test_leak_recall_at_the_limit_of_edits(shortest, longest, count):
+    rng = random.Random(4)
+    items = [words(i, rng.randint(shortest, longest)) for i in range(count)]
+    hashed, edges = decontaminate.word_hashes(pa.array(items), decontaminate.SEPARATORS)
+    sketches = decontaminate.Sketches(list(range(count)), [hashed[a:b] for a, b in zip(edges, edges[1:])])
+    texts = []
+    for item in items:
+        parts = [[word] for word in item.split()]
+        for at in rng.sample(range(len(parts)), len(parts) // 5):
+            parts[at] = rng.choice([["changed"], [], [*parts[at], "added"]])
+        texts.append(f"{words(rng.random(), 20)} {' '.join(word for part in parts for word in part)} {words(rng.random(), 40)}")
+    found = sketches.matches(pa.array(texts))
+    assert sum(i in row for i, row in enumerate(found)) >= 0.95 * count
+    whole = sketches.matches(pa.array([f"{words(rng.random(), 20)} {item} {words(rng.random(), 40)}" for item in items]))
+    assert all(row.get(i) == 0 for i, row in enumerate(whole))
+
+
 def test_length_curve_answers_every_limit(make_docs):
     docs = make_docs(*((i, words(i, i % 40)) for i in range(10, 200)), *ODD)
     cache = TokenCache(default_tokenizer())
