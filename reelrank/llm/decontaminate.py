@@ -9,7 +9,8 @@ reads past its window; ``REPEATS`` signatures over each of ``WALKS`` walks are c
 
 Documents are read at every ``size // 3``-th word, and items at every word where a window fits,
 so that a whole passage always shares a window.  Windows are short, so that most passages with
-as many edits as allowed have one with few of them.
+as many edits as allowed have one with few of them.  Items of fewer than five words allow no
+edit: they are compared as they are, at every word.
 Every candidate is then checked by its true edit distance to the whole item.
 """
 
@@ -40,8 +41,8 @@ SEPARATORS = BLANKS | np.array([b < 128 and not chr(b).isalnum() for b in range(
 
 
 def window_size(words: int) -> int:
-    """The largest of 5, 8 and 12 whose windows fit an item from every offset; 0 if none does."""
-    size, larger = 0, 5
+    """The largest of 5, 8 and 12 whose windows fit an item from every offset; a shorter item is one window."""
+    size, larger = min(words, 4), 5
     while larger <= LARGEST and larger + stride(larger) - 1 <= words:
         size, larger = larger, larger * 8 // 5
     return size
@@ -52,7 +53,9 @@ def stride(size: int) -> int:
 
 
 def signatures(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """WALKS * REPEATS signatures of each window of ``size`` words, one row a repeat."""
+    """WALKS * REPEATS signatures of each window of ``size`` words, one row a repeat; fewer than five words have one."""
+    if size < 5:
+        return sum(mix(words.take(starts + i, mode="clip") + np.uint64(i)) for i in range(size))[None]
     sampled_steps = 3 if size < LARGEST else 4  # more of them find fewer chance matches, but need longer windows
     out, steps = [], 2 * size // sampled_steps * sampled_steps
     for walk in range(WALKS):
@@ -164,18 +167,16 @@ class Sketches:
         return out
 
 
-def sketches(benchmark: DataFrame) -> list[Sketches]:
-    """Sketches of all items of ``benchmark`` (item_id, text), at most ITEMS_PER_PASS in each.
-
-    Items of fewer than five words are too common to count as leaks and have no sketch.
-    """
+def sketches(benchmark: DataFrame, min_words: int = 1) -> list[Sketches]:
+    """Sketches of the items of ``benchmark`` (item_id, text) with ``min_words``, at most ITEMS_PER_PASS in each."""
     passes = -(-benchmark.count() // ITEMS_PER_PASS)
     out = []
     for number in range(passes):
         own = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number
         rows = benchmark.where(own & F.col("text").isNotNull()).select("item_id", "text").distinct().toPandas()
         words, edges = word_hashes(pa.array(rows.text, pa.string()), SEPARATORS)
-        out.append(Sketches(rows.item_id.tolist(), [words[a:b] for a, b in zip(edges, edges[1:])]))
+        items = [(i, words[a:b]) for i, a, b in zip(rows.item_id.tolist(), edges, edges[1:]) if b - a >= min_words]
+        out.append(Sketches([i for i, _ in items], [item for _, item in items]))
     return out
 
 
@@ -201,9 +202,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return out
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    for sketch in sketches(benchmark):
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 4) -> DataFrame:
+    """The documents that contain no benchmark item of at least ``min_words`` words.
+
+    Shorter items occur in ordinary text by chance, so they condemn no document.  Null and
+    empty texts stay, and so does every column of ``docs``.
+    """
+    for sketch in sketches(benchmark, min_words):
         sent = docs.sparkSession.sparkContext.broadcast(sketch)
 
         @F.arrow_udf("boolean")

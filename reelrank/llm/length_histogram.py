@@ -18,8 +18,7 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.pandas_udf("bigint")
     def encoded_length(texts: pd.Series) -> pd.Series:
-        cache = token_cache(tokenizer)
-        return pd.Series([len(cache.encode(text)) for text in texts], dtype="int64")
+        return pd.Series(map(len, token_cache(tokenizer).encode(texts)), dtype="int64")
 
     return docs.groupBy(encoded_length("text").alias("n_tokens")).agg(F.count("*").alias("documents"))
 

@@ -12,6 +12,7 @@ runs small however many batches there are.
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 import numpy as np
 import pandas as pd
@@ -105,21 +106,24 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5)
     """
     edges = docs.select(F.percentile_approx("doc_id", [i / BATCHES for i in range(1, BATCHES)], 1000)).first()[0] or []
     edges = [None, *sorted(set(edges)), None]
-    runs, open_lines = LineRuns(docs.sparkSession), []
+    with closing(LineRuns(docs.sparkSession)) as runs:
+        return _repeated(docs, edges, runs, min_chars, min_documents)
+
+
+def _repeated(docs: DataFrame, edges: list[int | None], runs: LineRuns, min_chars: int, min_documents: int) -> DataFrame:
+    open_lines = []
     for low, high in reversed(list(zip(edges, edges[1:]))):
         part = docs.where("doc_id IS NOT NULL")
         part = part if low is None else part.where(F.col("doc_id") > low)
         part = part if high is None else part.where(F.col("doc_id") <= high)
         lines = stored(line_keys(part, min_chars), "lines")
         settled = runs.add(lines).select(*KEY, F.col("last_doc").alias("doc_id"))
-        open_lines.append(lines.join(settled, [*KEY, "doc_id"], "left_anti"))
+        open_lines.append(lines.join(settled.hint("merge"), [*KEY, "doc_id"], "left_anti"))
     rest = open_lines[0]
     for lines in open_lines[1:]:
         rest = rest.unionByName(lines)
     common = runs.merged().where(F.col("documents") >= min_documents).select(*KEY)
-    found = stored(rest.join(common, KEY, "left_semi").distinct(), "repeated-lines")
-    runs.close()
-    return found
+    return stored(rest.join(common.hint("merge"), KEY, "left_semi").distinct(), "repeated-lines")
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
@@ -127,7 +131,9 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents:
 
     A null or empty text is one empty line.  Rows that share a doc_id are one document
     when documents are counted, and each loses the same lines; rows without one are
-    neither counted nor changed.
+    neither counted nor changed.  Other columns of ``docs`` stay, but for those named like the results.
+    Texts are shuffled to their lines at every size: what is dropped grows with the corpus,
+    so it is never sent to all tasks.
     """
     dropped = repeated_lines(docs, min_chars, min_documents).groupBy(F.col("doc_id").alias("dropped_from")).agg(
         F.collect_list("h1").alias("a"), F.collect_list("h2").alias("b"))
@@ -145,9 +151,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents:
             out.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["kept", "n_lines", "n_dropped"])
 
-    joined = docs.join(dropped, F.col("doc_id") == F.col("dropped_from"), "left")
-    cleaned = joined.select(*(docs[c] for c in docs.columns), drop(F.col("text").cast("binary"), "a", "b").alias("cleaned"))
-    return cleaned.select(*docs.columns, "cleaned.kept", "cleaned.n_lines", "cleaned.n_dropped")
+    joined = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["dropped_from"], "left")
+    cleaned = drop(docs["text"].cast("binary"), dropped["a"], dropped["b"])
+    own = [docs[c] for c in docs.columns if c not in ("kept", "n_lines", "n_dropped")]
+    return joined.select(*own, F.inline(F.array(cleaned)))
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,10 @@ the least that holds every source in full, so mixing repeats documents and drops
 A source's quota is met by whole passes and the beginning of one more permutation.  The
 order of a permutation is that of a hash of doc_id, so where it ends is one number a
 source: found in blocks of the hash first, then among the documents of one block.
+
+The mixture is dealt into blocks of a token budget.  Every source runs through its copies at
+an even pace from the first block to the last, so each block holds the sources in their
+weights, and is a permutation of its own.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from reelrank.llm.storage import documents, stored
 #: Halvings of the exponent's range settled by one pass over the sources, and passes.
 HALVINGS, PASSES = 5, 6
 BLOCK_BITS = 16
+#: White-space separated words in one block of the mixture.
+BLOCK_TOKENS = 1 << 20
 
 
 def _order() -> Column:
@@ -60,10 +66,10 @@ def mixing_exponent(shares: DataFrame, entropy: float | None = None, max_passes:
 
 
 def mixing_plan(docs: DataFrame, entropy: float | None = None, max_passes: float | None = None) -> DataFrame:
-    """(source, n_tokens, weight, passes, last): what each source contributes.
+    """(source, n_tokens, weight, passes, last, turns): what each source contributes.
 
     Its documents are taken ``passes`` times, and once more those whose place in the
-    permutation is at most ``last`` (null: none).  A null source counts as a source; one
+    permutation is at most ``last`` (null: none): ``turns`` passes in all.  A null source counts as a source; one
     without tokens is taken once and has weight 0.
     """
     rows = stored(docs.select("source", _order().alias("place"), token_count().alias("n_tokens")), "mixing-tokens")
@@ -97,21 +103,43 @@ def mixing_plan(docs: DataFrame, entropy: float | None = None, max_passes: float
         cut, F.col("source").eqNullSafe(F.col("s"))).where("before + total <= rest").groupBy("s").agg(F.max("place").alias("end"))
     ends = whole.unionByName(partly).groupBy("s").agg(F.max("end").alias("last"))
     return plan.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        "source", "n_tokens", "weight", "passes", F.when(F.col("rest") > 0, F.col("last")).alias("last"))
-
+        "source", "n_tokens", "weight", "passes", F.when(F.col("rest") > 0, F.col("last")).alias("last"),
+        (F.col("passes") + F.coalesce(F.try_divide("rest", "n_tokens"), F.lit(0.0))).alias("turns"))
+
+
+def _copies(docs: DataFrame, entropy: float | None, max_passes: float | None, block_tokens: int) -> DataFrame:
+    """(document, pass, block, place), with all columns of ``docs`` in ``document``."""
+    plan = stored(mixing_plan(docs, entropy, max_passes), "mixing-plan")
+    tokens = plan.agg(F.sum(F.col("turns") * F.col("n_tokens"))).first()[0] or 0
+    blocks = max(1, round(tokens / block_tokens))
+    copies = plan["passes"] + F.coalesce((_order() <= plan["last"]).cast("int"), F.lit(0))
+    dealt = docs.join(plan, docs["source"].eqNullSafe(plan["source"])).select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("document"), plan["turns"],
+        (_order() / 2.0**64 + 0.5).alias("along"), F.explode(F.sequence(F.lit(1), copies)).alias("pass"))
+    reached = (F.col("pass") - 1 + F.col("along")) / F.col("turns")
+    return dealt.select("document", "pass", F.least(F.floor(reached * blocks), F.lit(blocks - 1)).cast("int").alias("block"),
+                        F.xxhash64("pass", "document.doc_id").alias("place"))
+
+
+def mixed(docs: DataFrame, entropy: float | None = None, max_passes: float | None = None,
+          block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """``docs`` with each row as often as its source's quota asks, and where each copy goes.
+
+    ``pass`` counts a document's copies.  ``block`` is the part of the mixture, of about
+    ``block_tokens``, that the copy belongs to, and ``place`` sorts a block's copies into its
+    permutation.  Documents are placed by doc_id: rows that share one (or have none) go
+    together.  Columns of ``docs`` with these three names are replaced.
+    """
+    copies = _copies(docs, entropy, max_passes, block_tokens)
+    own = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("pass", "block", "place")]
+    return copies.select(*own, "pass", "block", "place")
 
-def mixed(docs: DataFrame, entropy: float | None = None, max_passes: float | None = None) -> DataFrame:
-    """``docs`` with each row as often as its source's quota asks, and the number of its ``pass``.
 
-    Documents are placed by doc_id: rows that share one (or have none) go together.
-    """
-    plan = stored(mixing_plan(docs, entropy, max_passes), "mixing-plan").select(
-        F.col("source").alias("planned"), "passes", "last")
-    copies = F.col("passes") + F.coalesce((_order() <= F.col("last")).cast("int"), F.lit(0))
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("planned"))).select(
-        *(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), copies)).alias("pass"))
+def repeated(docs: DataFrame, entropy: float | None = None, max_passes: float | None = None) -> DataFrame:
+    """``docs`` with each row as often as its source's quota asks, and no other column."""
+    return _copies(docs, entropy, max_passes, BLOCK_TOKENS).select("document.*")
 
 
 def document_mixture(spark: SparkSession, folder: str, max_passes: float = 2.0) -> DataFrame:
-    """Every document as often as the mixture takes it, no source more than twice: doc_id, source, pass."""
+    """Every document as often as the mixture takes it, no source more than twice: doc_id, source, pass, block, place."""
     return mixed(documents(spark, folder).select("doc_id", "source", "text"), max_passes=max_passes).drop("text")

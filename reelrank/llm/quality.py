@@ -14,7 +14,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm.storage import documents, remainder
@@ -73,7 +73,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         return pd.Series([text_terms(text).tobytes() for text in texts])
 
     sample = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    rows = docs.join(sample, "doc_id").select("doc_id", "label", terms(F.col("text").cast("binary")).alias("terms")) \
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "label", terms(F.col("text").cast("binary")).alias("terms")) \
         .toPandas().sort_values("doc_id")
     if rows.empty:
         return Voters(np.zeros((PAIRS + 1, 1), "float32"), np.zeros((0, 1), "float32"), np.zeros(0))
@@ -83,18 +83,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     return Voters(directions, unit(matrix @ directions), rows.label.to_numpy(dtype="float64"))
 
 
-def scored(docs: DataFrame, voters: Voters) -> DataFrame:
-    """``docs`` with ``score``, 0 to 1: how much a document resembles examples of label 1.
+def quality_score(spark: SparkSession, voters: Voters) -> Column:
+    """0 to 1: how much a text resembles examples of label 1.
 
     Empty and null texts resemble none and get the examples' mean label.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(voters)
+    sent = spark.sparkContext.broadcast(voters)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(sent.value.scores(texts))
 
-    return docs.withColumn("score", score(F.col("text").cast("binary")))
+    return score(F.col("text").cast("binary"))
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,10 +106,14 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents; a quarter of the labels is held out."""
     docs = documents(spark, folder).select("doc_id", "text")
-    return scored(docs, fit(docs, training_labels(spark, folder))).select(
-        "doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    score = quality_score(spark, fit(docs, training_labels(spark, folder)))
+    return docs.select("doc_id", (remainder("doc_id", 4) == 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that score at least the threshold, learning from ``labels``."""
-    return scored(docs, fit(docs, labels)).where(F.col("score") >= THRESHOLD).select(docs.columns)
+    """The documents of ``docs`` that score at least the threshold, learning from ``labels`` (doc_id, label).
+
+    Null and empty texts stay if most examples are good.  All columns of ``docs`` stay as they are.
+    """
+    return docs.where(quality_score(docs.sparkSession, fit(docs, labels)) >= THRESHOLD)

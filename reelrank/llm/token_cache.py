@@ -1,58 +1,84 @@
-"""Whole texts to token ids, encoding each distinct word once per worker.
+"""Whole texts to token ids, encoding each distinct word about once per worker.
 
 A byte-level BPE tokenizer cuts a text before every single space and around every single
 line feed, and never merges across such a cut.  So the ids of a text are those of its
 space-led words, one after another.  That does not hold where white space stands next to
 other white space; such texts are encoded whole.
+
+Words that are new among a number of texts are encoded in one call, one to a line.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 
-#: Words remembered by one worker: about 100 MB.
-CACHE_WORDS = 400_000
+#: Words of one generation; a worker remembers two of them, about 100 MB.
+GENERATION = 250_000
+#: Texts whose new words are encoded together.
+TEXTS = 256
 #: Marks the cuts; a text that holds it is encoded whole.
 CUT = "\0"
-PLAIN = re.compile(r" ?\S+|\n")
+PLAIN = re.compile(r" ?\S+")
+
 
+class TokenCache:
+    """Ids of words, as bytes of unsigned 32-bit integers, under one tokenizer file.
 
-class TokenCache(dict):
-    """Word to ids, as bytes of unsigned 32-bit integers, under one tokenizer file."""
+    When a generation is full the next one begins and the one before it is forgotten, but
+    for the words that were met again: frequent words stay, rare ones make room.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not PLAIN.fullmatch(word):
-            raise LookupError("the ids of white space depend on what stands beside it")
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        ids = self[word] = self._ids(word)
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of one text; null counts as empty."""
-        if not text:
-            return np.empty(0, dtype="<u4")
-        try:
-            words = [text] if CUT in text else text.replace("\n", "\0\n\0").replace(" ", "\0 ").split(CUT)
-            ids = b"".join(map(self.__getitem__, words))
-        except LookupError:
-            ids = self._ids(text)
-        return np.frombuffer(ids, dtype="<u4")
+        self.line_feed = self._ids("\n")
+        self.words = {"\n": self.line_feed.tobytes()}
+        self.earlier: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Take in words without white space but for a leading space."""
+        new = []
+        for word in words:
+            if ids := self.earlier.get(word):
+                self.words[word] = ids
+            else:
+                new.append(word)
+        if not new:
+            return
+        ids = self._ids("\n".join(new))
+        data, start = ids.tobytes(), 0
+        for word, end in zip(new, [*(np.flatnonzero(ids == self.line_feed[0]) * 4).tolist(), len(data)]):
+            self.words[word] = data[start:end]
+            start = end + 4
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        for some in batched(texts, TEXTS):
+            cut = [text.replace("\n", "\0\n\0").replace(" ", "\0 ").split(CUT) if text and CUT not in text else None
+                   for text in some]
+            if len(self.words) >= GENERATION:
+                self.words, self.earlier = {"\n": self.line_feed.tobytes()}, self.words
+            unknown = set().union(*filter(None, cut)).difference(self.words)
+            spaced = {word for word in unknown if not PLAIN.fullmatch(word)}
+            self._learn(unknown - spaced)
+            for text, words in zip(some, cut):
+                if not text:
+                    yield np.empty(0, dtype="<u4")
+                elif words is None or not spaced.isdisjoint(words):
+                    yield self._ids(text)
+                else:
+                    yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<u4")
 
 
 @lru_cache(maxsize=1)

@@ -88,8 +88,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
             if out is None:
                 store.create_dir(path)
                 out = store.open_output_stream(f"{path}/{name.rpartition('/')[2]}.records")
-            for doc_id, text in zip(batch.doc_id.fillna(NO_ID).astype("int64"), batch.text):
-                ids = cache.encode(text).astype(f"<u{width}").tobytes() + end
+            for doc_id, ids in zip(batch.doc_id.fillna(NO_ID).astype("int64"), cache.encode(batch.text)):
+                ids = ids.astype(f"<u{width}").tobytes() + end
                 entries.append((doc_id, at, len(ids) // width))
                 at += out.write(frame(ids))
         if out is not None:

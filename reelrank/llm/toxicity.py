@@ -272,14 +272,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLE
     """``docs`` with ``score``, 0 to 1, learned from ``labels`` (doc_id, label).
 
     Three quarters of the examples train the models, the rest sets the scale of the score.
-    Empty and null texts hold no evidence.  Without examples of both
+    Empty and null texts hold no evidence.  Other columns stay, but for one named score.  Without examples of both
     classes every score is 0.
     """
     known = labels.where("doc_id IS NOT NULL")
     order = F.xxhash64("doc_id")
     sample = known.where("label = 1").orderBy(order).limit(max_examples).unionByName(
         known.where("label = 0").orderBy(order).limit(max_examples))
-    examples = docs.join(sample.select("doc_id", F.col("label").cast("int")), "doc_id").select("doc_id", "text", "label")
+    examples = docs.select("doc_id", "text").join(sample.select("doc_id", F.col("label").cast("int")), "doc_id").select("doc_id", "text", "label")
     examples = stored(examples, "toxicity-examples")
     scale = remainder("doc_id", 16) < 4
     counts = _count(examples.where(~scale))

@@ -10,7 +10,7 @@ import pyarrow as pa
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes hashed at a time; only a single longer word takes more.
-CHUNK = 1 << 22
+CHUNK = 1 << 18
 
 BLANKS = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", dtype=np.uint8))
 LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import (
     components, decontaminate, hamming_search, language_model, length_histogram, line_runs, mixing, quality, simhash,
-    token_records, toxicity)
+    token_cache, token_records, toxicity)
 from reelrank.llm.token_cache import TokenCache, default_tokenizer
 
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "One two three"), (4, "One two three"), (5, "\0 é <|endoftext|>  x\n\n y "), (None, "lost id")]
@@ -80,12 +80,14 @@ def test_near_duplicates_equal_all_pairs(make_docs, monkeypatch):
     assert kept.count(None) == 1
 
 
-def test_token_cache_equals_the_tokenizer():
+def test_token_cache_equals_the_tokenizer(monkeypatch):
     cache, rng = TokenCache(default_tokenizer()), random.Random(2)
     parts = [" ", "  ", "\n", "a", "Bc", "é", "'s", "\t", "12", ".", "<|endoftext|>", "　", "\0", "\x85"]
-    for _ in range(4000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 9)))
-        assert cache.encode(text).tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(4000)] + [None, words(1, 3000), words(1, 3000)]
+    for generation in (20, 250_000):
+        monkeypatch.setattr(token_cache, "GENERATION", generation)
+        for text, ids in zip(texts, cache.encode(texts), strict=True):
+            assert ids.tolist() == cache.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_records_round_trip(spark, make_docs):
@@ -94,8 +96,8 @@ def test_token_records_round_trip(spark, make_docs):
     cache, start = TokenCache(default_tokenizer()), 0
     rows = sorted(docs.collect(), key=lambda r: (r.doc_id is not None, r.doc_id))
     assert [r.doc_id for r in found] == [r.doc_id for r in rows]
-    for row, got in zip(rows, found):
-        ids = np.append(cache.encode(row.text), 0).astype("<u4")
+    for row, ids, got in zip(rows, cache.encode(r.text for r in rows), found):
+        ids = np.append(ids, 0).astype("<u4")
         assert (got.start, got.n_tokens, got.ids_crc32) == (start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert token_records.token_summary(docs.limit(0)).count() == 0
@@ -122,13 +124,31 @@ def test_repeated_lines_go_except_in_the_last_document(make_docs):
         assert (found[i].kept, found[i].n_lines, found[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_line_dedup_equals_a_plain_count(make_docs):
+    rng, pool = random.Random(6), [words(i, 12) for i in range(60)] + ["short", "", "\t", "É" * 39, "é" * 40]
+    rows = [(i, "\n".join(rng.choice(["", " ", "\x0b"]) + rng.choice([str.upper, str])(rng.choice(pool)) for _ in range(rng.randint(0, 12))))
+            for i in range(150)]
+
+    def key(line):
+        return "".join(c.lower() if c.isascii() else c for c in line.strip(" \t\n\v\f\r"))
+
+    holders = {}
+    for i, text in rows:
+        for line in set(map(key, text.split("\n"))):
+            holders.setdefault(line, []).append(i)
+    found = {r.doc_id: r.kept for r in line_runs.without_repeated_lines(make_docs(*rows)).collect()}
+    for i, text in rows:
+        assert found[i] == "\n".join(x for x in text.split("\n")
+                                     if len(key(x)) < 40 or len(holders[key(x)]) < 5 or i == max(holders[key(x)]))
+
+
 def test_quality_tells_held_out_documents_apart(spark, make_docs):
     rows = [(i, words(i, 80) if i % 2 else " | ".join(words(i, 80).upper().split())) for i in range(10, 130)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(10, 100)] + [(7777, 1), (11, None)], "doc_id bigint, label int")
     docs = make_docs(*rows, *ODD)
-    scores = {r.doc_id: r.score for r in quality.scored(docs, quality.fit(docs, labels)).collect()}
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", quality.quality_score(spark, quality.fit(docs, labels)).alias("score")).collect()}
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(100, 130)) and all(0 <= s <= 1 for s in scores.values())
-    assert quality.scored(docs, quality.fit(docs, labels.limit(0))).where("score = 0.5").count() == docs.count()
+    assert docs.where(quality.quality_score(spark, quality.fit(docs, labels.limit(0))) == 0.5).count() == docs.count()
 
 
 def test_toxicity_catches_unseen_forms(spark, make_docs):
@@ -184,6 +204,11 @@ def test_mixing_meets_its_target(spark, make_docs):
     placed = mixing.mixed(docs, max_passes=2.0)
     tokens = {r.source: r[1] for r in placed.groupBy("source").agg(F.sum(mixing.token_count())).collect()}
     assert tokens["large"] == 18_000 and abs(tokens["small"] - 4_000) <= 20 and placed.select("doc_id").distinct().count() == len(rows)
+    blocks = mixing.mixed(docs, max_passes=2.0, block_tokens=5_500).where("source in ('large', 'small')") \
+        .groupBy("block", "source").agg(F.sum(mixing.token_count()).alias("n")).collect()
+    share = {(r.block, r.source): r.n for r in blocks}
+    assert {b for b, _ in share} == set(range(4))
+    assert all(0.1 < share[b, "small"] / (share[b, "small"] + share[b, "large"]) < 0.27 for b in range(4))  # 4 of 22 overall
     shares = spark.createDataFrame([(0.9,), (0.1,)], "share double")
     x = mixing.mixing_exponent(shares, entropy=0.5)
     weights = np.array([0.9, 0.1]) ** x / (0.9**x + 0.1**x)
@@ -203,6 +228,20 @@ def test_leaks_are_found_and_edits_counted(spark, make_docs):
     assert decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_whole(spark, make_docs):
+    items = [(n, words(40 + n, n)) for n in range(1, 6)]
+    docs = make_docs(*((30 + n, f"{words(n, 30)} ({item.upper()}). {words(n + 9, 30)}") for n, item in items),
+                     *((10 + n, " x ".join(item.split())) for n, item in items if n > 1), *((20 + n, item) for n, item in items), *ODD)
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    texts = {r.doc_id: " ".join(r.text.lower().translate(str.maketrans("().", "   ")).split()) for r in docs.where("text <> ''").collect()}
+    there = {(d, i) for d, text in texts.items() for i, item in items if f" {item} " in f" {text} "}
+    assert len(there) >= 10
+    found = {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, benchmark).collect()}
+    assert {x for x in found if x[1] < 5} == {x for x in there if x[1] < 5} and found >= there
+    kept = {r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()}
+    assert kept == {r.doc_id for r in docs.collect()} - {d for d, i in found if i >= 4}
+
+
 def test_leak_recall_within_the_allowed_edits():
     rng = random.Random(4)
     items = [words(i, rng.randint(16, 60)) for i in range(150)]
@@ -239,7 +278,7 @@ def test_leak_recall_at_the_limit_of_edits(shortest, longest, count):
 def test_length_curve_answers_every_limit(make_docs):
     docs = make_docs(*((i, words(i, i % 40)) for i in range(10, 200)), *ODD)
     cache = TokenCache(default_tokenizer())
-    lengths = np.array([len(cache.encode(r.text)) for r in docs.collect()])
+    lengths = np.array([len(ids) for ids in cache.encode(r.text for r in docs.collect())])
     curve = length_histogram.length_curve(length_histogram.length_histogram(docs, default_tokenizer()))
     for r in curve.collect():
         assert (r.longer_documents, r.truncated_tokens) == ((lengths > r.n_tokens).sum(), np.minimum(lengths, r.n_tokens).sum())
@@ -254,3 +293,30 @@ def test_whole_pipeline(spark):
     kept = spark.read.parquet(f"{folder}/documents.parquet").join(described, "doc_id", "left_semi")
     assert 0 < kept.count() <= described.count()
     assert described.agg(F.sum("n_tokens")).first()[0] == described.agg(F.max(F.col("start") + F.col("n_tokens"))).first()[0]
+
+
+def test_columns_of_the_documents_come_through(spark, make_docs):
+    rows = [(i, words(i, 80) if i % 2 else " | ".join(words(i, 80).upper().split())) for i in range(60)]
+    names = ["score", "label", "a", "b", "passes", "last", "turns", "source_id", "block", "document"]
+    docs = make_docs(*rows, *ODD).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id bigint, label int")
+    benchmark = spark.createDataFrame([(1, words(3, 80))], "item_id bigint, text string")
+    own = {tuple(r) for r in docs.collect()}
+    for kept in (quality.keep_good(docs, labels), simhash.keep_first(docs), decontaminate.without_leaks(docs, benchmark),
+                 mixing.repeated(docs, max_passes=2.0), line_runs.without_repeated_lines(docs).select(docs.columns)):
+        found = kept.collect()
+        assert kept.columns == docs.columns and found and {tuple(r) for r in found} <= own
+    assert toxicity.toxicity(docs, labels, 50).select("label", "a").where("label <> concat('label', doc_id)").count() == 0
+
+
+def test_no_documents_and_one_very_long_text(spark, make_docs):
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id bigint, label int")
+    long = "\n".join(words(i, 100) for i in range(2_000))
+    for docs, count in ((make_docs((1, "none")).limit(0), 0), (make_docs((1, long), (2, words(5, 20))), 2)):
+        assert quality.keep_good(docs, labels.limit(0)).count() == 0
+        assert simhash.near_duplicates(docs).count() == count
+        assert line_runs.without_repeated_lines(docs).count() == count
+        assert toxicity.toxicity(docs, labels).count() == count
+        assert language_model.score_texts(docs.withColumn("training", F.lit(True))).count() == count
+        assert token_records.token_summary(docs).count() == count
+        assert length_histogram.length_curve(length_histogram.length_histogram(docs, default_tokenizer())).count() == count
