@@ -30,7 +30,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, at most twice over, towards even weights."""
-    return mixing.mixed(docs, max_passes=2.0).select(docs.columns)
+    return mixing.repeated(docs, max_passes=2.0)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
