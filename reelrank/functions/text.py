@@ -48,3 +48,15 @@ def normalized_genres(genres: Column) -> Column:
 def is_keyword(word: Column) -> Column:
     """Only letters of any script: a hyphen, digit, apostrophe or bracket disqualifies."""
     return word.rlike(r"^\p{L}+$")
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether a text holds exactly one JSON object and nothing after it.
+
+    A JSON reader stops where a value ends.  What follows the object can only be a comma or
+    nothing if the text also reads as part of an array and as part of an object, and then
+    their lengths tell whether it was a comma.
+    """
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    fields = F.size(F.json_object_keys(F.concat(F.lit('{"text":'), text, F.lit("}"))))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (element == 1) & (fields == 1), F.lit(False))

@@ -18,11 +18,14 @@ from reelrank.operators import audit, catalog, content, evaluation, factor, grap
 from reelrank.operators import split as splitting
 from reelrank.operators import timeline
 from reelrank.session import cut_lineage, work_path
-from reelrank.sources import exports, tables
-from reelrank.streaming import recommend, sources
+from reelrank.plans.table_jobs import tuned_model_path
+from reelrank.sources import exports, tables, versions
+from reelrank.streaming import catalogue, landing, rating_stream, recommend, sources, trends
 
 CANDIDATES_PER_USER = 100
 TOP_K = 10
+#: The jobs of a table folder end when they have read what is there.
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def _write(df: DataFrame, path: str, overwrite: bool = True) -> None:
@@ -48,14 +51,17 @@ def item_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_rank_evaluate_run(spark: SparkSession, folder: str, out: str, force_train: bool = False,
-                            tune_grid: bool = True, user_buckets: int | None = 64) -> DataFrame:
+                            tune_grid: bool = True, user_buckets: int | None = 64,
+                            model_path: str | None = None) -> DataFrame:
     """De-duplicate and split ratings, tune or load the model, re-rank its candidates for every
-    held-out user with train history only, export per-user results and measure precision at 10."""
+    held-out user with train history only, export per-user results and measure precision at 10.
+
+    Models and their tuning metrics are kept at ``model_path`` (default ``out``/model)."""
     movies = tables.movies(spark, folder)
     split = cut_lineage(splitting.temporal_split(tables.ratings(spark, folder)))
     train, test = splitting.train_rows(split), splitting.test_rows(split)
-    model, _trained = factor.load_or_train(spark, os.path.join(out, "model"), train, force_train=force_train,
-                                           tune_grid=tune_grid, metrics_path=os.path.join(out, "tuning_rmse"))
+    model, _trained = factor.load_or_train(spark, model_path or os.path.join(out, "model"), train,
+                                           force_train=force_train, tune_grid=tune_grid)
     candidates = model.recommend_for_users(test.select("user_id"), CANDIDATES_PER_USER)
     vectors = item_vectors(spark, folder)
     top = ranking.hybrid_rank(candidates.select("user_id", "item_id", "score"), train, movies, vectors, k=TOP_K)
@@ -108,11 +114,73 @@ def stream_recommend_run(spark: SparkSession, folder: str, out: str, model_path:
     history = audit.clean_history(tables.ratings(spark, folder))
     model, _trained = factor.load_or_train(spark, model_path, history, tune_grid=False)
     feed = sources.table_stream(spark, tables.table_path(folder, "rating_feed"), schemas.RATING_FEED)
-    log_path = os.path.join(out, "recommendation_log")
-    q = recommend.start_stream_recommend(feed, model.recommend_for_users, tables.movies(spark, folder), log_path,
-                                         os.path.join(out, "_checkpoint"), trigger)
-    q.awaitTermination()
-    return recommend.read_log(spark, log_path)
+    recommend.start_stream_recommend(feed, model.recommend_for_users, tables.movies(spark, folder), out,
+                                     trigger).awaitTermination()
+    return recommend.read_log(spark, os.path.join(out, recommend.LOG))
+
+
+def model_refresh_run(spark: SparkSession, folder: str, out: str, trigger: dict | None = None) -> DataFrame:
+    """Add the streamed ratings to the stored ones, refit the factor model and recommend for the stream's users.
+
+    ``out`` keeps the stream's events, the combined training ratings and every model; the new
+    model becomes the current one only when it is saved completely.  Returns ten items for
+    each user whose streamed ratings were usable; ``newcomer`` marks those without stored ones.
+    """
+    feed = sources.table_stream(spark, tables.table_path(folder, "rating_feed"), schemas.RATING_FEED)
+    events = os.path.join(out, "events")
+    rating_stream.start_rating_stream(feed, events, os.path.join(out, "quarantine"), os.path.join(out, "_checkpoint"),
+                                      trigger).awaitTermination()
+    columns = ["user_id", "item_id", "rating", "ts"]
+    stored = tables.ratings(spark, folder).select(columns).dropna()
+    added = rating_stream.read_events(spark, events).select(
+        "user_id", "item_id", F.col("rating").cast("double").alias("rating"), "ts").dropna()
+
+    def save_training(path: str) -> None:
+        stored.unionByName(added).distinct().write.parquet(path)
+
+    training = spark.read.parquet(versions.save_version(spark, os.path.join(out, "training_ratings"), save_training))
+    model = factor.fit(training)
+    factor.store(spark, os.path.join(out, "model"), model)
+    known = stored.select("user_id").distinct().withColumn("stored", F.lit(True))
+    best = model.recommend_for_users(added, TOP_K).join(known, "user_id", "left").select(
+        "user_id", "rank", "item_id", "score", F.col("stored").isNull().alias("newcomer"))
+    _write(best, os.path.join(out, "recommendations"))
+    return spark.read.parquet(os.path.join(out, "recommendations"))
+
+
+def catalog_refresh_run(spark: SparkSession, folder: str, out: str, trigger: dict | None = None) -> DataFrame:
+    """Bring the catalogue up to each movie's latest message and rebuild the item features from it.
+
+    The first run starts from the table ``movies``, later ones from the catalogue that the last
+    one stored in ``out``.  Catalogue and features become current together.
+    """
+    feed = sources.table_stream(spark, tables.table_path(folder, "movie_feed"), schemas.MOVIE_FEED)
+    catalogue.start_updates(feed, out, trigger).awaitTermination()
+    root = os.path.join(out, "catalogue")
+    last = versions.current(spark, root)
+    movies = spark.read.parquet(os.path.join(last, "movies")) if last else tables.movies(spark, folder)
+
+    def save(path: str) -> None:
+        catalogue.refreshed(movies, catalogue.read_updates(spark, out)).write.parquet(os.path.join(path, "movies"))
+        fresh = spark.read.parquet(os.path.join(path, "movies"))
+        catalog.item_features(fresh, tables.tags(spark, folder)).write.parquet(os.path.join(path, "item_features"))
+
+    return spark.read.parquet(os.path.join(versions.save_version(spark, root, save), "movies"))
+
+
+def trending_run(spark: SparkSession, folder: str, out: str, trigger: dict | None = None) -> DataFrame:
+    """Stream the rating feed and keep each day's ten items rated by the most users, late ratings included."""
+    feed = sources.table_stream(spark, tables.table_path(folder, "rating_feed"), schemas.RATING_FEED)
+    rating_stream.start_rating_stream(
+        feed, os.path.join(out, "events"), os.path.join(out, "quarantine"), os.path.join(out, "_checkpoint"), trigger,
+        lambda events, batch_id: trends.update_trends(events, batch_id, out)).awaitTermination()
+    return trends.read_trends(spark, out, tables.movies(spark, folder))
+
+
+def rating_landing_run(spark: SparkSession, landing_folder: str, out: str, trigger: dict | None = None) -> DataFrame:
+    """Take the rating files of a landing folder into the stored history; returns the history."""
+    landing.start_landing(spark, landing_folder, out, trigger).awaitTermination()
+    return landing.read_history(spark, out)
 
 
 # ---------------------------------------------------------------- entry points over a table folder
@@ -122,7 +190,8 @@ def preprocess_run_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_rank_evaluate_run_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return train_rank_evaluate_run(spark, folder, work_path(spark, "train-rank-evaluate"))
+    return train_rank_evaluate_run(spark, folder, work_path(spark, "train-rank-evaluate"),
+                                   model_path=tuned_model_path(spark, folder))
 
 
 def graph_keyword_export_run_from_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,4 +203,16 @@ def dashboard_report_run_from_tables(spark: SparkSession, folder: str) -> DataFr
 
 
 def stream_recommend_run_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_recommend_run(spark, folder, work_path(spark, "stream-recommend"), trigger={"availableNow": True})
+    return stream_recommend_run(spark, folder, work_path(spark, "stream-recommend"), trigger=AVAILABLE_NOW)
+
+
+def model_refresh_run_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return model_refresh_run(spark, folder, work_path(spark, "model-refresh"), AVAILABLE_NOW)
+
+
+def catalog_refresh_run_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_refresh_run(spark, folder, work_path(spark, "catalog-refresh"), AVAILABLE_NOW)
+
+
+def trending_items_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return trending_run(spark, folder, work_path(spark, "trending"), AVAILABLE_NOW)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import audit, catalog, content, ranking, reports, split, timeline
-from reelrank.session import cut_lineage, ensure_checkpoint_dir, work_path, written
+from reelrank.session import cut_lineage, work_path, written
 from reelrank.sources import tables
 
 
@@ -165,8 +165,13 @@ def als_fit_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tuned_model_path(spark: SparkSession, folder: str) -> str:
-    """Where the session keeps the tuned model of a table folder."""
-    return f"{ensure_checkpoint_dir(spark)}/tuned-model-{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    """Where every session finds the tuned models of a table folder.
+
+    The folder that the cluster names for checkpoints outlives a session, unlike the one
+    Spark makes in it; the warehouse takes its place where none is named.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root}/tuned-models/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
 
 def _tuned_model(spark: SparkSession, folder: str, path: str | None, force_train: bool):
@@ -174,7 +179,7 @@ def _tuned_model(spark: SparkSession, folder: str, path: str | None, force_train
     train = split.train_rows(split.temporal_split(tables.ratings(spark, folder)))
     path = path or tuned_model_path(spark, folder)
     model, _trained = factor.load_or_train(spark, path, train, force_train=force_train)
-    return model, spark.read.parquet(f"{path}/tuning")
+    return model, factor.tuning_metrics(spark, path)
 
 
 def als_tune_from_tables(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
