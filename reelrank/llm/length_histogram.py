@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +16,9 @@ STRETCH = 4_096
 def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(n_tokens, documents): how many whole texts have each encoded length; null counts as empty."""
 
-    @F.pandas_udf("bigint")
-    def encoded_length(texts: pd.Series) -> pd.Series:
-        return pd.Series(map(len, token_cache(tokenizer).encode(texts)), dtype="int64")
+    @F.arrow_udf("bigint")
+    def encoded_length(texts: pa.Array) -> pa.Array:
+        return pa.array(map(len, token_cache(tokenizer).encode(text.as_py() for text in texts)), pa.int64())
 
     return docs.groupBy(encoded_length("text").alias("n_tokens")).agg(F.count("*").alias("documents"))
 

@@ -14,6 +14,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ PAIRS = 1_024
 MAX_EXAMPLES = 4_000
 LATENT = 48
 NEIGHBORS = 15
-BLOCK = 1_024
+BLOCK = 512
 THRESHOLD = 0.7
 
 
@@ -52,11 +53,11 @@ class Voters:
     vectors: np.ndarray
     labels: np.ndarray
 
-    def scores(self, texts: pd.Series) -> np.ndarray:
+    def scores(self, texts: pa.Array) -> np.ndarray:
         """Share of label 1 among the nearest examples, each weighted by its cosine similarity."""
         out = np.full(len(texts), self.labels.mean() if len(self.labels) else 0.5)
         for at in range(0, len(texts) if len(self.labels) else 0, BLOCK):
-            terms = np.stack([text_terms(text) for text in texts[at : at + BLOCK]])
+            terms = np.stack([text_terms(text) for text in texts[at : at + BLOCK].to_pylist()])
             alike = unit(terms @ self.directions) @ self.vectors.T
             near = np.argpartition(-alike, min(NEIGHBORS, alike.shape[1]) - 1, axis=1)[:, :NEIGHBORS]
             weight = np.maximum(np.take_along_axis(alike, near, axis=1), 0) ** 8
@@ -90,9 +91,9 @@ def quality_score(spark: SparkSession, voters: Voters) -> Column:
     """
     sent = spark.sparkContext.broadcast(voters)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(sent.value.scores(texts))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(sent.value.scores(texts))
 
     return score(F.col("text").cast("binary"))
 

@@ -15,6 +15,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,9 @@ def fingerprint(text: bytes, words: int) -> int:
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, bits): each document's fingerprint as a signed 64-bit integer."""
 
-    @F.pandas_udf("bigint")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t or b"", words) for t in texts], dtype="int64")
+    @F.arrow_udf("bigint")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text.as_py() or b"", words) for text in texts], pa.int64())
 
     return docs.select("doc_id", of(F.col("text").cast("binary")).alias("bits"))
 

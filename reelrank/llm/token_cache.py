@@ -18,8 +18,8 @@ from itertools import batched
 
 import numpy as np
 
-#: Words of one generation; a worker remembers two of them, about 100 MB.
-GENERATION = 250_000
+#: Words of one generation; a worker remembers two of them, about 40 MB.
+GENERATION = 100_000
 #: Texts whose new words are encoded together.
 TEXTS = 256
 #: Marks the cuts; a text that holds it is encoded whole.

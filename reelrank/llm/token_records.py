@@ -26,9 +26,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank.llm.storage import documents, stored
 from reelrank.llm.token_cache import default_tokenizer, token_cache
@@ -36,7 +38,8 @@ from reelrank.session import work_path
 
 HEAD, CHECK = struct.Struct("<Q"), struct.Struct("<I")
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
-MANIFEST = "shard string, width int, first_doc_id bigint, n_documents bigint, n_tokens bigint"
+MANIFEST = pa.schema([("shard", pa.string()), ("width", pa.int32()), ("first_doc_id", pa.int64()),
+                      ("n_documents", pa.int64()), ("n_tokens", pa.int64())])
 #: Bytes of a frame besides its payload.
 AROUND = HEAD.size + 2 * CHECK.size
 NO_ID = np.iinfo(np.int64).min
@@ -79,7 +82,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     first; repeated rows give repeated records.  No rows give no shards.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, name, entries, at = token_cache(tokenizer), f"{folder}/{uuid.uuid4().hex}", [], 0
         width = 2 if max(cache.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         end, out = end_id.to_bytes(width, "little"), None
@@ -88,7 +91,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
             if out is None:
                 store.create_dir(path)
                 out = store.open_output_stream(f"{path}/{name.rpartition('/')[2]}.records")
-            for doc_id, ids in zip(batch.doc_id.fillna(NO_ID).astype("int64"), cache.encode(batch.text)):
+            for doc_id, ids in zip(batch["doc_id"].fill_null(NO_ID).to_pylist(), cache.encode(text.as_py() for text in batch["text"])):
                 ids = ids.astype(f"<u{width}").tobytes() + end
                 entries.append((doc_id, at, len(ids) // width))
                 at += out.write(frame(ids))
@@ -97,11 +100,12 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
             index = np.array(entries, dtype=ENTRY)
             with store.open_output_stream(f"{path}/{name.rpartition('/')[2]}.index") as listed:
                 listed.write(index.tobytes())
-            yield pd.DataFrame({"shard": [name], "width": width, "first_doc_id": index["doc_id"][:1],
-                                "n_documents": len(index), "n_tokens": index["n_tokens"].sum()})
+            yield pa.RecordBatch.from_pylist([{
+                "shard": name, "width": width, "first_doc_id": index["doc_id"][0].item(), "n_documents": len(index),
+                "n_tokens": index["n_tokens"].sum().item()}], MANIFEST)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return stored(ordered.mapInPandas(write, MANIFEST), "record-manifest")
+    return stored(ordered.mapInArrow(write, from_arrow_schema(MANIFEST)), "record-manifest")
 
 
 def record_index(manifest: DataFrame) -> DataFrame:
