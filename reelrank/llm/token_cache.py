@@ -5,26 +5,37 @@ line feed, and never merges across such a cut.  So the ids of a text are those o
 space-led words, one after another.  That does not hold where white space stands next to
 other white space; such texts are encoded whole.
 
-Words that are new among a number of texts are encoded in one call, one to a line.
+New words are encoded together, one to a line.  Those of Latin script are cut into the
+tokenizer's pieces here, because its own cutting takes longer than its merges.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
 
 import numpy as np
+import regex
 
-#: Words of one generation; a worker remembers two of them, about 40 MB.
-GENERATION = 100_000
-#: Texts whose new words are encoded together.
-TEXTS = 256
+#: Words of one generation; a worker remembers two of them, about 80 MB.
+GENERATION = 200_000
+#: Texts whose new words are encoded together: few, so that they stay in the processor's cache.
+TEXTS = 16
 #: Marks the cuts; a text that holds it is encoded whole.
 CUT = "\0"
 PLAIN = re.compile(r" ?\S+")
+#: Characters that every version of Unicode sorts alike into letters, digits and others.
+LATIN = re.compile(r"[ -~\u00a1-\u024f]+")
+#: Byte-level BPE merges within these pieces; a line feed is one of its own.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n")
+#: It writes a byte as the character of that number, or as one from 256 on if that one is not visible.
+HIDDEN = [*range(33), *range(127, 161), 173]
+VISIBLE = {byte: 256 + place for place, byte in enumerate(HIDDEN)}
 
 
 class TokenCache:
@@ -39,6 +50,19 @@ class TokenCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        settings = json.loads(self.tokenizer.to_str())
+        cutting = settings["pre_tokenizer"] or {}
+        #: Whether words can be encoded one by one; texts of other tokenizers are encoded whole.
+        self.by_word = cutting.get("type") == "ByteLevel" and cutting["use_regex"] and not cutting["add_prefix_space"] \
+            and not settings["normalizer"]
+        self.added = [token["content"] for token in settings["added_tokens"]]
+        merge = self.tokenizer.model.tokenize
+
+        @lru_cache(maxsize=1 << 14)
+        def piece_ids(piece: str) -> bytes:
+            return array("I", [token.id for token in merge(piece.encode().decode("latin-1").translate(VISIBLE))]).tobytes()
+
+        self.piece_ids = piece_ids
         self.line_feed = self._ids("\n")
         self.words = {"\n": self.line_feed.tobytes()}
         self.earlier: dict[str, bytes] = {}
@@ -54,6 +78,17 @@ class TokenCache:
                 self.words[word] = ids
             else:
                 new.append(word)
+        latin = [word for word in new if LATIN.fullmatch(word)]
+        lines = "\n".join(latin)
+        if latin and not any(token in lines for token in self.added):
+            words, ids = iter(latin), []
+            for piece in PIECES.findall(lines + "\n"):
+                if piece == "\n":
+                    self.words[next(words)] = b"".join(ids)
+                    ids = []
+                else:
+                    ids.append(self.piece_ids(piece))
+            new = [word for word in new if word not in self.words]
         if not new:
             return
         ids = self._ids("\n".join(new))
@@ -65,7 +100,8 @@ class TokenCache:
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; null counts as empty."""
         for some in batched(texts, TEXTS):
-            cut = [text.replace("\n", "\0\n\0").replace(" ", "\0 ").split(CUT) if text and CUT not in text else None
+            cut = [text.replace("\n", "\0\n\0").replace(" ", "\0 ").split(CUT)
+                   if text and self.by_word and CUT not in text else None
                    for text in some]
             if len(self.words) >= GENERATION:
                 self.words, self.earlier = {"\n": self.line_feed.tobytes()}, self.words
