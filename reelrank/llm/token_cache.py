@@ -22,8 +22,8 @@ from itertools import batched
 import numpy as np
 import regex
 
-#: Words of one generation; a worker remembers two of them, about 80 MB.
-GENERATION = 200_000
+#: Words of one generation; a worker remembers two of them, about 60 MB.
+GENERATION = 150_000
 #: Texts whose new words are encoded together: few, so that they stay in the processor's cache.
 TEXTS = 16
 #: Marks the cuts; a text that holds it is encoded whole.
