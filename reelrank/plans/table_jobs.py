@@ -171,7 +171,7 @@ def tuned_model_path(spark: SparkSession, folder: str) -> str:
     Spark makes in it; the warehouse takes its place where none is named.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root}/tuned-models/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    return f"{root}/factor-models/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
 
 
 def _tuned_model(spark: SparkSession, folder: str, path: str | None, force_train: bool):
