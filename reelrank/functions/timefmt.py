@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+#: The first second of year 1 and the last of year 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def utc_wallclock(ts: Column) -> Column:
@@ -25,3 +27,13 @@ def utc_datetime(ts: Column) -> Column:
 
 def utc_year(ts: Column) -> Column:
     return F.year(utc_wallclock(ts))
+
+
+def has_date(ts: Column) -> Column:
+    """Whether epoch seconds fall in the years 1 to 9999."""
+    return ts.between(FIRST_SECOND, LAST_SECOND)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of epoch seconds that have one."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(ts / 86400).cast("int"))

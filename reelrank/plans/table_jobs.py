@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import audit, catalog, content, ranking, reports, split, timeline
+from reelrank.operators import audit, catalog, content, ranking, reports, split, taste, timeline
 from reelrank.session import cut_lineage, work_path, written
 from reelrank.sources import tables
 
@@ -155,6 +155,14 @@ def user_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
                               tables.movies(spark, folder))
 
 
+def user_genre_taste_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return taste.user_genre_taste(tables.ratings(spark, folder), tables.movies(spark, folder))
+
+
+def also_liked_from_tables(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return taste.also_liked(tables.ratings(spark, folder), k)
+
+
 # ---------------------------------------------------------------- factor model
 
 def als_fit_from_tables(spark: SparkSession, folder: str) -> DataFrame:

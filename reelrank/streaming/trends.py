@@ -12,20 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import text
+from reelrank.functions.timefmt import has_date, utc_day
 from reelrank.streaming.rating_stream import read_batches
 
 LIST_LENGTH = 10
 STATE_SCHEMA = "day date, item_id long, user_id long, total double, ratings long, batch_id long"
 LIST_SCHEMA = "rank int, item_id long, users long, avg_rating double, day date"
-#: The first second of year 1 and the last of year 9999.
-FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def daily_ratings(events: DataFrame) -> DataFrame:
     """(day, item_id, user_id, total, ratings): what each user gave each item on the UTC day of the rating."""
-    dated = events.where(F.col("item_id").isNotNull() & F.col("ts").between(FIRST_SECOND, LAST_SECOND))
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts") / 86400).cast("int"))
-    return dated.groupBy(day.alias("day"), "item_id", "user_id").agg(
+    dated = events.where(F.col("item_id").isNotNull() & has_date(F.col("ts")))
+    return dated.groupBy(utc_day(F.col("ts")).alias("day"), "item_id", "user_id").agg(
         F.coalesce(F.sum(F.col("rating").cast("double")), F.lit(0.0)).alias("total"), F.count("rating").alias("ratings"))
 
 
