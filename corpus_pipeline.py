@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm import decontaminate, mixing, quality, simhash, token_records
+from reelrank.llm import decontaminate, mixing, quality, simhash, stage_report, token_records
 from reelrank.llm.storage import documents, stored
 
 
@@ -53,3 +53,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens of each language and source before and after every stage."""
+    return stage_report.language_report(spark, folder, STAGES)
