@@ -27,8 +27,10 @@ def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def described(records: DataFrame, docs: DataFrame) -> DataFrame:
     """Token records (doc_id, n_tokens with an end id) with lang, source and text of the ``docs`` they were made of."""
-    known = docs.select(F.col("doc_id").alias("id"), "lang", "source", "text").dropDuplicates(["id"])
-    return records.join(known, F.col("doc_id").eqNullSafe(F.col("id"))).select(
+    # One key for both steps, null ids included, so that texts are shuffled once.
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
+    known = docs.select(key, "lang", "source", "text").dropDuplicates(["key"])
+    return records.select(key, "doc_id", "n_tokens").join(known, "key").select(
         "doc_id", "lang", "source", "text", (F.col("n_tokens") - 1).alias("n_tokens"))
 
 
