@@ -19,8 +19,12 @@ def ratings_dedup(ratings: DataFrame) -> DataFrame:
 
 
 def clean_history(ratings: DataFrame) -> DataFrame:
-    """Training history: distinct rows with a rating and a time."""
-    return ratings_dedup(ratings).where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
+    """Training history: distinct rows with a rating and a time.
+
+    Rows are dealt by user and item, so that grouping or joining them by pair shuffles nothing again.
+    """
+    complete = ratings.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
+    return ratings_dedup(complete.select(*RATING_COLUMNS).repartition("user_id", "item_id"))
 
 
 def duplicate_audit(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:

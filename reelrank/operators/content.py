@@ -8,7 +8,7 @@ share: only the tokenizer and the token-to-feature step differ.
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import catalog
@@ -124,19 +124,35 @@ def user_profile(history: DataFrame, vectors: DataFrame, items: DataFrame) -> Da
     return profile_from_pairs(pairs, vectors, items)
 
 
+def item_entries(vectors: DataFrame, items: DataFrame) -> DataFrame:
+    """(item_id, buckets, weights, norm) of every catalogue item: its vector's non-empty buckets as two arrays.
+
+    The arrays are null for an item whose document yields no token.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("bucket", F.col("weight").cast("double").alias("weight"))))
+    sparse = vectors.groupBy("item_id").agg(entries.alias("_e")).select(
+        "item_id", F.col("_e.bucket").alias("buckets"), F.col("_e.weight").alias("weights"))
+    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda acc, x: acc + x * x))
+    return items.select("item_id").distinct().join(sparse.withColumn("norm", norm), "item_id", "left")
+
+
 def profile_from_pairs(pairs: DataFrame, vectors: DataFrame, items: DataFrame) -> DataFrame:
     """User profiles from history pre-aggregated to (user_id, item_id, _rows).
 
-    Each item's vector travels as one small array, so the wide (user, item) side
-    stays spread over many tasks and is expanded only after the join.
+    An item's vector travels to its users as one small row.  It is expanded only where
+    all of a user's rows have met, so the expanded rows are never shuffled.
     """
-    rows = pairs.select("user_id", "item_id", "_rows").join(items.select("item_id"), "item_id", "left_semi")
-    totals = rows.groupBy("user_id").agg(F.sum("_rows").alias("_total"))
-    entries = vectors.groupBy("item_id").agg(
-        F.collect_list(F.struct(F.col("bucket"), F.col("weight"))).alias("_e"))
-    expanded = rows.join(entries, "item_id").select("user_id", "_rows", F.inline("_e"))
-    summed = expanded.groupBy("user_id", "bucket").agg(F.sum(F.col("weight") * F.col("_rows")).alias("_sum"))
-    return (summed.join(totals, "user_id")
+    known = item_entries(vectors, items).select("item_id", "buckets", "weights")
+    rows = (pairs.where(F.col("user_id").isNotNull()).select("user_id", "item_id", "_rows").join(known, "item_id")
+            .select("user_id", "_rows", "buckets", "weights").repartition("user_id"))
+    # A null bucket with weight 1 counts the user's rows.
+    no_bucket, one = F.array(F.lit(None).cast("int")), F.array(F.lit(1.0))
+    entries = F.arrays_zip(F.concat(no_bucket, F.coalesce("buckets", F.array().cast("array<int>"))).alias("bucket"),
+                           F.concat(one, F.coalesce("weights", F.array().cast("array<double>"))).alias("weight"))
+    summed = (rows.select("user_id", "_rows", F.inline(entries).alias("bucket", "weight"))
+              .groupBy("user_id", "bucket").agg(F.sum(F.col("weight") * F.col("_rows")).alias("_sum")))
+    total = F.max(F.when(F.col("bucket").isNull(), F.col("_sum"))).over(Window.partitionBy("user_id"))
+    return (summed.withColumn("_total", total).where(F.col("bucket").isNotNull())
             .select("user_id", "bucket", (F.col("_sum") / F.col("_total")).alias("weight")))
 
 
@@ -151,34 +167,30 @@ def dense_vectors(long_vectors: DataFrame, key: str, num_buckets: int) -> DataFr
     return out.withColumn("norm", norm)
 
 
-def cosine(a: Column, a_norm: Column, b: Column, b_norm: Column) -> Column:
-    """Cosine of two equal-length arrays with precomputed norms; 0 for a missing or zero vector."""
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    sim = F.when(a.isNull() | b.isNull() | (a_norm == 0) | (b_norm == 0), F.lit(0.0)).otherwise(
-        dot / (a_norm * b_norm))
-    return F.coalesce(sim, F.lit(0.0))
+def cosine(vec: Column, vec_norm: Column, buckets: Column, weights: Column, norm: Column) -> Column:
+    """Cosine of a dense vector and one given by its non-empty buckets; 0 for a missing or zero vector."""
+    products = F.zip_with(buckets, weights, lambda b, w: F.get(vec, b) * w)
+    dot = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
+    return F.coalesce(F.when((vec_norm != 0) & (norm != 0), dot / (vec_norm * norm)), F.lit(0.0))
+
+
+def with_similarity(candidates: DataFrame, profiles: DataFrame, num_buckets: int = CONTENT_BUCKETS) -> DataFrame:
+    """``candidates`` that carry their item's ``item_entries``, with the cosine to the user's profile in their place."""
+    user_vec = (dense_vectors(profiles, "user_id", num_buckets)
+                .withColumnRenamed("vec", "u_vec").withColumnRenamed("norm", "u_norm"))
+    similarity = cosine(F.col("u_vec"), F.col("u_norm"), F.col("buckets"), F.col("weights"), F.col("norm"))
+    kept = [c for c in candidates.columns if c not in ("buckets", "weights", "norm")]
+    return candidates.join(user_vec, "user_id", "left").select(*kept, similarity.alias("similarity"))
 
 
 def content_similarity(candidates: DataFrame, profiles: DataFrame, vectors: DataFrame, items: DataFrame,
-                       num_buckets: int = CONTENT_BUCKETS, require_vector: bool = False) -> DataFrame:
+                       num_buckets: int = CONTENT_BUCKETS) -> DataFrame:
     """Candidates on catalogue items, with the cosine of user profile and item vector.
 
-    An item whose document yields no token has a zero vector and similarity 0,
-    unless ``require_vector`` drops such candidates.
+    An item whose document yields no token has a zero vector and similarity 0.
     """
-    item_vec = (dense_vectors(vectors, "item_id", num_buckets)
-                .withColumnRenamed("vec", "i_vec").withColumnRenamed("norm", "i_norm"))
-    user_vec = (dense_vectors(profiles, "user_id", num_buckets)
-                .withColumnRenamed("vec", "u_vec").withColumnRenamed("norm", "u_norm"))
-    if require_vector:
-        joined = candidates.join(item_vec, "item_id")
-    else:
-        joined = (candidates.join(items.select("item_id"), "item_id", "left_semi")
-                  .join(item_vec, "item_id", "left"))
-    joined = joined.join(user_vec, "user_id", "left")
-    return joined.select(*candidates.columns,
-                         cosine(F.col("u_vec"), F.col("u_norm"), F.col("i_vec"), F.col("i_norm"))
-                         .alias("similarity"))
+    joined = candidates.join(item_entries(vectors, items), "item_id")
+    return with_similarity(joined, profiles, num_buckets).select(*candidates.columns, "similarity")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB) for tests

@@ -1,10 +1,9 @@
 """Hybrid re-ranking of candidate items: year cut-off, recency, normalisation, blend, top k.
 
 The stages are exposed one by one (each is a query of its own) and composed by
-``hybrid_rank``, which plans the whole chain for every user at once.  Per-user
-scalars (latest time, largest score) are joined back from aggregates instead of
-window functions, so partial aggregation runs before any shuffle and AQE can
-split a heavy user's partition at the join.
+``hybrid_rank``, which plans the whole chain for every user at once: candidates
+meet their rating times, then their items, then their users, and only narrow rows
+are left when a user's largest score is taken.
 """
 
 from __future__ import annotations
@@ -121,20 +120,15 @@ def hybrid_parts(candidates: DataFrame, history: DataFrame, movies: DataFrame, v
     pairs = history.groupBy("user_id", "item_id").agg(
         F.max("ts").alias("rated_ts"), F.count(F.lit(1)).alias("_rows"))
     latest = pairs.groupBy("user_id").agg(F.max("rated_ts").alias("latest_ts"))
-    horizon = latest.select("user_id", "latest_ts", utc_year(F.col("latest_ts")).alias("horizon_year"))
-    # Item side: known year and a vector.  User side: horizon year and profile.
-    kept = year_cutoff(candidates.select("user_id", "item_id", "score"), history, movies, horizon)
-    kept = kept.join(vectors.select("item_id").distinct(), "item_id", "left_semi")
-    last_rated = pairs.select("user_id", "item_id", "rated_ts")
-    top = kept.groupBy("user_id").agg(F.max("score").alias("_max"))
-    profiles = content.profile_from_pairs(pairs, vectors, movies)
-    sims = content.content_similarity(kept.select("user_id", "item_id"), profiles, vectors, movies,
-                                      require_vector=True)
-    j = (kept.join(top, "user_id")
-         .join(horizon.select("user_id", "latest_ts"), "user_id")
-         .join(last_rated, ["user_id", "item_id"], "left")
-         .join(sims, ["user_id", "item_id"]))
-    return j.select(
+    # Item side: known year and a vector, in one small row that each candidate takes to its user.
+    described = (content.item_entries(vectors, movies).where(F.col("buckets").isNotNull())
+                 .join(item_years(movies), "item_id"))
+    rated = (candidates.select("user_id", "item_id", "score")
+             .join(pairs.select("user_id", "item_id", "rated_ts"), ["user_id", "item_id"], "left"))
+    kept = (rated.join(described, "item_id").join(latest, "user_id")
+            .where(F.col("year") <= utc_year(F.col("latest_ts")) + 1).drop("year"))
+    scored = content.with_similarity(kept, content.profile_from_pairs(pairs, vectors, movies))
+    return scored.withColumn("_max", F.max("score").over(Window.partitionBy("user_id"))).select(
         "user_id", "item_id", "score", "similarity",
         recency_expr(F.col("latest_ts"), F.col("rated_ts")).alias("recency"),
         _normalized("score", "_max").alias("norm"))

@@ -45,3 +45,11 @@ def test_slices_of_a_heavy_user_are_dealt_to_several_tasks(spark):
 def test_missing_log_is_an_empty_log(spark):
     log = recommend.read_log(spark, work_path(spark, "no-log"))
     assert recommend.log_top_k(log).count() == 0
+
+
+def test_profile_entries_are_not_shuffled(spark):
+    ratings, movies, tags, _ = fixtures.frames(spark)
+    vectors = content.item_tfidf_hashed(content.item_document(catalog.item_features(movies, tags)), 6)
+    profile = content.user_profile(audit.clean_history(ratings), vectors.localCheckpoint(), movies)
+    above = _plan(profile).split("Generate inline")[0]
+    assert "Exchange" not in above
