@@ -53,3 +53,10 @@ def test_profile_entries_are_not_shuffled(spark):
     profile = content.user_profile(audit.clean_history(ratings), vectors.localCheckpoint(), movies)
     above = _plan(profile).split("Generate inline")[0]
     assert "Exchange" not in above
+
+
+def test_numbering_shuffles_rows_once(spark):
+    rows = spark.range(40).select((F.col("id") % 4).alias("g"), "id", F.lit("wide").alias("payload"))
+    plan = _plan(number_within_groups(rows, ["g"], [F.col("id")], F.col("id"), size_col="n"))
+    assert len(re.findall(r"Exchange hashpartitioning\(g#\d+L?, _slice#\d+L?, \d+\), REPARTITION", plan)) == 1
+    assert "SortMergeJoin" not in plan
