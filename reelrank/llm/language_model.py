@@ -122,22 +122,23 @@ def _totals(blocks: DataFrame) -> DataFrame:
 def _own(places: np.ndarray, docs: np.ndarray, size: int) -> np.ndarray:
     """For each token, how often its document holds the same key."""
     _, same, counts = np.unique(docs * size + places, return_inverse=True, return_counts=True)
-    return counts[same]
+    return counts.astype("i4")[same]
 
 
-def _counted(row) -> tuple[np.ndarray, ...]:
-    """For each token: document, c(word), c(context), c(pair), and the document's own three counts."""
-    _, pairs, refs, pair_refs, training = _keys(row)
-    word_totals = np.concatenate([unpack(x["words"], "<u8") for x in row.totals]).astype("f8")
-    pair_totals = np.concatenate([unpack(x["pairs"], "<u8") for x in row.totals]).astype("f8")
+def _counted(row, own: bool = False) -> tuple[np.ndarray, ...]:
+    """For each token: document, c(word), c(context), c(pair); with ``own`` also its document's own three counts."""
+    words, pairs, refs, pair_refs, training = _keys(row)
     docs = np.repeat(np.arange(len(row.lengths)), row.lengths)
-    word, pair = word_totals[refs], pair_totals[pair_refs]
-    own_word = _own(refs.astype(np.int64), docs, len(word_totals)) * training
-    own_pair = _own(pair_refs, docs, len(pairs)) * training
     ends = np.cumsum(row.lengths) - 1
-    before = np.arange(len(refs)) - 1
+    before = np.arange(len(refs), dtype="i4") - 1
     before[np.append(0, ends[:-1] + 1)] = ends  # a first word follows an end, of which each document has one
-    return docs, word, word[before], pair, own_word, own_word[before], own_pair
+    owned = ()
+    if own:  # first, because it takes the most memory
+        own_word = _own(refs, docs, len(words)) * training
+        owned = own_word, own_word[before], _own(pair_refs, docs, len(pairs)) * training
+    word = np.concatenate([unpack(x["words"], "<u8") for x in row.totals]).astype("f8")[refs]
+    pair = np.concatenate([unpack(x["pairs"], "<u8") for x in row.totals]).astype("f8")[pair_refs]
+    return docs, word, word[before], pair, *owned
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -184,7 +185,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def hold_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                docs, word, context, pair, own_word, own_context, own_pair = _counted(row)
+                docs, word, context, pair, own_word, own_context, own_pair = _counted(row, own=True)
                 deleted = np.asarray(row.training, dtype=bool)[docs]
                 left = np.maximum(context - own_context, 0)
                 rest = np.maximum(tokens - np.asarray(row.lengths)[docs], 1)
@@ -198,7 +199,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                docs, word, context, pair, *_ = _counted(row)
+                docs, word, context, pair = _counted(row)
                 mixed = weights[_bucket(context)]
                 likely = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(tokens, 1) + mixed[:, 2] * anything
                 total = lambda values: np.bincount(docs, values, len(row.lengths))

@@ -3,8 +3,10 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +200,21 @@ def test_language_model_counts_and_probabilities(make_docs):
     assert all(r.score > r.base_score for r in found if r.doc_id and 50 <= r.doc_id < 60)
 
 
+def test_language_model_scores_a_block_in_little_memory():
+    rng = np.random.default_rng(5)
+    known = np.unique(rng.integers(0, 1 << 63, 20_000).astype(np.uint64))
+    refs, lengths = rng.integers(0, 500, 300_000), np.full(300, 1_000)
+    ones = {"words": language_model.pack(np.ones(len(known), "<u8")),
+            "pairs": language_model.pack(np.ones(len(np.unique(language_model.pairs_of(known, refs))), "<u8"))}
+    block = SimpleNamespace(words=language_model.pack(known), refs=language_model.pack(refs.astype("<u4")), lengths=lengths,
+                            training=np.ones(300, dtype=bool), totals=[ones])
+    tracemalloc.start()
+    docs, *counts = language_model._counted(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 * len(refs) and all((count == 1).all() for count in counts) and (np.bincount(docs) == lengths).all()
+
+
 def test_mixing_meets_its_target(spark, make_docs):
     rows = [(i, words(i, 20), "large" if i % 10 else "small") for i in range(1000)] + [(2000, "", "empty"), (2001, None, None)]
     docs = make_docs(*rows)
