@@ -119,16 +119,18 @@ def hybrid_parts(candidates: DataFrame, history: DataFrame, movies: DataFrame, v
     # rating of a pair can win the arg-max) and the row count (profile weights).
     pairs = history.groupBy("user_id", "item_id").agg(
         F.max("ts").alias("rated_ts"), F.count(F.lit(1)).alias("_rows"))
-    latest = pairs.groupBy("user_id").agg(F.max("rated_ts").alias("latest_ts"))
-    # Item side: known year and a vector, in one small row that each candidate takes to its user.
-    described = (content.item_entries(vectors, movies).where(F.col("buckets").isNotNull())
-                 .join(item_years(movies), "item_id"))
-    rated = (candidates.select("user_id", "item_id", "score")
-             .join(pairs.select("user_id", "item_id", "rated_ts"), ["user_id", "item_id"], "left"))
-    kept = (rated.join(described, "item_id").join(latest, "user_id")
-            .where(F.col("year") <= utc_year(F.col("latest_ts")) + 1).drop("year"))
-    scored = content.with_similarity(kept, content.profile_from_pairs(pairs, vectors, movies))
-    return scored.withColumn("_max", F.max("score").over(Window.partitionBy("user_id"))).select(
+    coded, buckets, weights = content.coded_items(vectors, movies)
+    described = coded.join(item_years(movies), "item_id", "left")
+    # History and candidates take their items to their users together, in one small row each.
+    # Ratings of unknown items go along: they count for the user's latest time.
+    rows = (content.history_and_candidates(pairs, candidates.select("user_id", "item_id", "score"))
+            .where(F.col("user_id").isNotNull()).join(described, "item_id", "left"))
+    of_user = Window.partitionBy("user_id")
+    dated = rows.withColumn("latest_ts", F.max("rated_ts").over(of_user))
+    kept = F.col("_candidate") & F.col("codes").isNotNull() & (F.col("year") <= utc_year(F.col("latest_ts")) + 1)
+    dated = dated.withColumn("_candidate", F.coalesce(kept, F.lit(False))).drop("year")
+    topped = dated.withColumn("_max", F.max(F.when(F.col("_candidate"), F.col("score"))).over(of_user))
+    return content.similarity_to_history(topped, buckets, weights).select(
         "user_id", "item_id", "score", "similarity",
         recency_expr(F.col("latest_ts"), F.col("rated_ts")).alias("recency"),
         _normalized("score", "_max").alias("norm"))

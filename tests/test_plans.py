@@ -55,6 +55,41 @@ def test_profile_entries_are_not_shuffled(spark):
     assert "Exchange" not in above
 
 
+def test_history_and_candidates_travel_to_their_users_together(spark):
+    ratings, movies, tags, candidates = fixtures.frames(spark)
+    vectors = content.item_tfidf_hashed(content.item_document(catalog.item_features(movies, tags)), 6).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ranking.hybrid_parts(candidates, audit.clean_history(ratings), movies, vectors))
+        assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_similarity_does_not_depend_on_batches(spark):
+    vectors = spark.createDataFrame([(1, 0, 3.0), (1, 1, 4.0), (2, 1, 2.0), (3, 2, 1.0)], "item_id long, bucket int, weight double")
+    items = spark.range(1, 5).withColumnRenamed("id", "item_id")  # item 4 has no vector
+    history = spark.createDataFrame([(7, 1, 4.0, 1), (7, 2, 3.0, 2), (7, 2, 5.0, 3), (7, 9, 5.0, 4), (8, 3, 1.0, 1), (None, 1, 1.0, 1)],
+                                    "user_id long, item_id long, rating double, ts long")
+    candidates = spark.createDataFrame(
+        [(7, 1, 0.5), (7, 1, 0.7), (7, 2, 1.0), (7, 3, 1.0), (7, 4, 1.0), (7, 9, 1.0), (8, 3, 1.0), (9, 1, 1.0), (None, 1, 1.0)],
+        "user_id long, item_id long, score double")
+    # User 7's profile points to (3, 8, 0).
+    both, second = 41 / (5 * 73 ** 0.5), 8 / 73 ** 0.5
+    expected = {(7, 1, 0.5): both, (7, 1, 0.7): both, (7, 2, 1.0): second, (7, 3, 1.0): 0.0, (7, 4, 1.0): 0.0,
+                (8, 3, 1.0): 1.0, (9, 1, 1.0): 0.0, (None, 1, 1.0): 0.0}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for size in ("1", "3", "10000"):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+            found = content.content_similarity(candidates, history, vectors, items).collect()
+            assert len(found) == len(expected)
+            assert all(abs(r.similarity - expected[r.user_id, r.item_id, r.score]) < 1e-12 for r in found)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_numbering_shuffles_rows_once(spark):
     rows = spark.range(40).select((F.col("id") % 4).alias("g"), "id", F.lit("wide").alias("payload"))
     plan = _plan(number_within_groups(rows, ["g"], [F.col("id")], F.col("id"), size_col="n"))
