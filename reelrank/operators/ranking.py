@@ -53,15 +53,16 @@ def recency_expr(latest_ts, rated_ts):
 
 
 def recency_score(kept: DataFrame, history: DataFrame, horizon: DataFrame | None = None) -> DataFrame:
-    """One row per (kept candidate, matching history row of the same user and item).
+    """One row per (kept candidate, matching history row of the same user and item), with the candidate's columns.
 
     A candidate the user never rated gives one row with null rated_ts and recency 0.
     """
     horizon = horizon if horizon is not None else user_horizon(history)
     rated = history.select("user_id", "item_id", F.col("ts").alias("rated_ts"))
-    j = (kept.select("user_id", "item_id").join(rated, ["user_id", "item_id"], "left")
-         .join(horizon.select("user_id", "latest_ts"), "user_id"))
-    return j.select("user_id", "item_id", "rated_ts",
+    # The cut-off left the candidates with their users, so these are joined first.
+    j = (kept.join(horizon.select("user_id", "latest_ts"), "user_id")
+         .join(rated, ["user_id", "item_id"], "left"))
+    return j.select(*kept.columns, "rated_ts",
                     recency_expr(F.col("latest_ts"), F.col("rated_ts")).alias("recency"))
 
 
@@ -80,12 +81,10 @@ def blend(norm, similarity, recency, weights=DEFAULT_WEIGHTS):
     return F.lit(w1) * norm + F.lit(w2) * similarity + F.lit(w3) * recency
 
 
-def hybrid_score(recency_rows: DataFrame, normalized: DataFrame, similarity: DataFrame,
-                 weights=DEFAULT_WEIGHTS) -> DataFrame:
-    """One row per recency row with norm, similarity and the blended final score."""
-    j = (recency_rows.join(normalized.select("user_id", "item_id", "norm"), ["user_id", "item_id"])
-         .join(similarity.select("user_id", "item_id", "similarity"), ["user_id", "item_id"]))
-    return j.select("user_id", "item_id", "norm", "similarity", "recency",
+def hybrid_score(rated: DataFrame, similarity: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """Every ``recency_score`` row of normalised candidates, with its similarity and the blended final score."""
+    j = rated.join(similarity.select("user_id", "item_id", "similarity"), ["user_id", "item_id"])
+    return j.select("user_id", "item_id", "score", "norm", "similarity", "recency",
                     blend(F.col("norm"), F.col("similarity"), F.col("recency"), weights).alias("final_score"))
 
 

@@ -90,6 +90,21 @@ def test_similarity_does_not_depend_on_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
+def test_scoring_steps_carry_the_score_and_agree_with_the_whole_chain(spark):
+    ratings, movies, tags, candidates = fixtures.frames(spark)
+    vectors = content.item_tfidf_hashed(content.item_document(catalog.item_features(movies, tags)), 6).localCheckpoint()
+    history = audit.clean_history(ratings)
+    kept = ranking.year_cutoff(candidates, history, movies)
+    rated = ranking.recency_score(ranking.score_normalize(kept), history)
+    similarity = content.content_similarity(kept.select("user_id", "item_id"), history, vectors, movies)
+    best = ranking.top_k(ranking.best_per_pair(ranking.hybrid_score(rated, similarity)))
+    columns = ["user_id", "rank", "item_id", "score", "similarity", "recency", "final_score"]
+    steps = best.select(*columns).orderBy("user_id", "rank").collect()
+    whole = ranking.hybrid_rank(candidates, history, movies, vectors).select(*columns).orderBy("user_id", "rank").collect()
+    assert len(steps) == len(whole) > 0
+    assert all(abs((a or 0) - (b or 0)) < 1e-9 for x, y in zip(steps, whole) for a, b in zip(x, y))
+
+
 def test_numbering_shuffles_rows_once(spark):
     rows = spark.range(40).select((F.col("id") % 4).alias("g"), "id", F.lit("wide").alias("payload"))
     plan = _plan(number_within_groups(rows, ["g"], [F.col("id")], F.col("id"), size_col="n"))
