@@ -72,8 +72,8 @@ def _normalized(score_col: str, max_col: str):
 
 def score_normalize(kept: DataFrame) -> DataFrame:
     """norm = score / |largest kept score of the user| (score itself when that maximum is 0)."""
-    top = kept.groupBy("user_id").agg(F.max("score").alias("_max"))
-    return kept.join(top, "user_id").select("user_id", "item_id", "score", _normalized("score", "_max").alias("norm"))
+    topped = kept.where(F.col("user_id").isNotNull()).withColumn("_max", F.max("score").over(Window.partitionBy("user_id")))
+    return topped.select("user_id", "item_id", "score", _normalized("score", "_max").alias("norm"))
 
 
 def blend(norm, similarity, recency, weights=DEFAULT_WEIGHTS):
